@@ -10,8 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import features, reports
+from spendlens.operators import features, reports, scores
 from spendlens.plans import feature_table
+from spendlens.schema import BOOSTED_MODELS, RECURRENT_MODELS
 from spendlens.sources.tables import read_table
 
 
@@ -94,3 +95,59 @@ def model_input_table(spark: SparkSession, folder: str, list_name: str = "cols_9
         read_table(spark, folder, "feature_lists"),
         list_name,
     )
+
+
+def average_rank_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each application's score ranked within its model, ties sharing the mean position."""
+    return scores.average_rank_scores(read_table(spark, folder, "model_scores"))
+
+
+def rank_blend(spark: SparkSession, folder: str) -> DataFrame:
+    """The final blended score per application from the seven model scores."""
+    return scores.rank_blend(read_table(spark, folder, "model_scores"))
+
+
+def rank_blend_model_groups(
+    spark: SparkSession,
+    folder: str,
+    boosted: tuple[str, ...] = ("sol_9", "sol_10", "sol_12"),
+    others: tuple[str, ...] = ("nn_mod1", "nn_mod2"),
+) -> DataFrame:
+    """The rank blend for chosen model groups (three boosted and two recurrent by default)."""
+    blended = scores.rank_blend_groups(read_table(spark, folder, "model_scores"), boosted, others)
+    return blended.select("app_id", "group_mean", "flag")
+
+
+def model_score_softmax(spark: SparkSession, folder: str) -> DataFrame:
+    """Softmax of each model's scores over the applications the blend keeps, with its rank."""
+    kept = scores.kept_scores(read_table(spark, folder, "model_scores"), BOOSTED_MODELS + RECURRENT_MODELS)
+    return scores.score_softmax(kept)
+
+
+def roc_auc_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact ROC AUC of each model against the labels."""
+    return scores.roc_auc_by_model(read_table(spark, folder, "model_scores"), read_table(spark, folder, "applications"))
+
+
+def log_loss_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean binary cross-entropy of each model against the labels."""
+    return scores.log_loss_by_model(read_table(spark, folder, "model_scores"), read_table(spark, folder, "applications"))
+
+
+def blend_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC AUC of each model and of the blend on the applications the blend keeps."""
+    return scores.blend_quality_report(read_table(spark, folder, "model_scores"), read_table(spark, folder, "applications"))
+
+
+def score_summary_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Scored applications and score mean and range per model and credit product."""
+    return scores.score_summary_by_product(read_table(spark, folder, "model_scores"), read_table(spark, folder, "applications"))
+
+
+def score_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Coverage of each model's score delivery: missing, null, repeated and stray scores."""
+    return scores.score_coverage_audit(
+        read_table(spark, folder, "model_scores"),
+        read_table(spark, folder, "applications"),
+        read_table(spark, folder, "transactions"),
+    )

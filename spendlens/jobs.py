@@ -10,9 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import features, reports, scores
+from spendlens.operators import features, reports, scores, sequences
 from spendlens.plans import feature_table
 from spendlens.schema import BOOSTED_MODELS, RECURRENT_MODELS
+from spendlens.session import work_dir
 from spendlens.sources.tables import read_table
 
 
@@ -151,3 +152,72 @@ def score_coverage_audit(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "applications"),
         read_table(spark, folder, "transactions"),
     )
+
+
+def _prepared(spark: SparkSession, folder: str, n: int = 750) -> DataFrame:
+    return sequences.prepare_sequence_buckets(
+        read_table(spark, folder, "transactions"),
+        read_table(spark, folder, "applications"),
+        read_table(spark, folder, "bin_edges"),
+        read_table(spark, folder, "length_buckets"),
+        n,
+    )
+
+
+def bin_dense_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Bin numbers of each transaction's amount, days before and hour gap."""
+    edges = sequences.collect_edges(read_table(spark, folder, "bin_edges"))
+    return sequences.bin_dense_features(read_table(spark, folder, "transactions"), edges)
+
+
+def last_n_transactions(spark: SparkSession, folder: str, n: int = 750) -> DataFrame:
+    """Each application's latest ``n`` transactions."""
+    return sequences.last_n_transactions(read_table(spark, folder, "transactions"), n)
+
+
+def order_transactions_by_app(spark: SparkSession, folder: str) -> DataFrame:
+    """Step positions of every transaction; also writes the transactions clustered
+    by application and sorted by transaction number."""
+    tx = read_table(spark, folder, "transactions")
+    sequences.write_ordered(tx, work_dir(spark, "ordered-transactions"))
+    return sequences.order_transactions(tx)
+
+
+def sequence_truncation_report(spark: SparkSession, folder: str, n: int = 750) -> DataFrame:
+    """Applications whose history is longer than ``n`` and what truncation drops."""
+    return sequences.truncation_report(read_table(spark, folder, "transactions"), n)
+
+
+def prepare_sequence_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepares padded sequences of listed applications, stores them partitioned by
+    padded length, and returns the stored table."""
+    path = work_dir(spark, "sequence-buckets")
+    sequences.write_sequence_buckets(_prepared(spark, folder), path)
+    return sequences.read_sequence_buckets(spark, path)
+
+
+def read_sequence_buckets(spark: SparkSession, folder: str, lengths: tuple[int, ...] | None = None) -> DataFrame:
+    """Stores prepared sequences, then reads back the chosen padded lengths (all by default)."""
+    path = work_dir(spark, "sequence-buckets")
+    sequences.write_sequence_buckets(_prepared(spark, folder), path)
+    return sequences.read_sequence_buckets(spark, path, lengths)
+
+
+def sequence_bucket_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Applications, labels and padding per padded length."""
+    return sequences.bucket_summary(_prepared(spark, folder))
+
+
+def split_sequence_channels(spark: SparkSession, folder: str) -> DataFrame:
+    """One padded array per prepared application and channel."""
+    return sequences.split_channels(_prepared(spark, folder))
+
+
+def assign_batches(spark: SparkSession, folder: str, batch_size: int = 128, shards: int = 50) -> DataFrame:
+    """Scoring batches that never mix padded lengths or shards."""
+    return sequences.assign_batches(_prepared(spark, folder), batch_size, shards)
+
+
+def shuffle_bucket_order(spark: SparkSession, folder: str, seed: int = 7, epoch: int = 1, shards: int = 50) -> DataFrame:
+    """A seeded order of the (shard, padded length) groups for one training epoch."""
+    return sequences.shuffle_bucket_order(sequences.assign_batches(_prepared(spark, folder), 128, shards), seed, epoch)

@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import features, reports, scores, sequences
+from spendlens.operators import features, recurrent, reports, scores, sequences
 from spendlens.plans import feature_table
 from spendlens.schema import BOOSTED_MODELS, RECURRENT_MODELS
 from spendlens.session import work_dir
+from spendlens.sources import score_files
 from spendlens.sources.tables import read_table
 
 
@@ -221,3 +222,27 @@ def assign_batches(spark: SparkSession, folder: str, batch_size: int = 128, shar
 def shuffle_bucket_order(spark: SparkSession, folder: str, seed: int = 7, epoch: int = 1, shards: int = 50) -> DataFrame:
     """A seeded order of the (shard, padded length) groups for one training epoch."""
     return sequences.shuffle_bucket_order(sequences.assign_batches(_prepared(spark, folder), 128, shards), seed, epoch)
+
+
+def score_sequence_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores every prepared sequence with the three recurrent models, writes one
+    CSV per model (header ``app_id,score``) and returns the written scores."""
+    scores = recurrent.score_sequences(_prepared(spark, folder), read_table(spark, folder, "rnn_weights"), RECURRENT_MODELS)
+    out = work_dir(spark, "recurrent-scores")
+    score_files.write_score_files(scores, out, "score")
+    return score_files.read_score_files(spark, [out])
+
+
+def embed_sequence_steps(spark: SparkSession, folder: str, model: str = "nn_mod1") -> DataFrame:
+    """Concatenated channel embeddings of every step of every prepared sequence."""
+    return recurrent.embed_steps(_prepared(spark, folder), read_table(spark, folder, "rnn_weights"), model)
+
+
+def encode_sequences(spark: SparkSession, folder: str, model: str = "nn_mod1") -> DataFrame:
+    """Forward and backward GRU states of every step of every prepared sequence."""
+    return recurrent.encode_steps(_prepared(spark, folder), read_table(spark, folder, "rnn_weights"), model)
+
+
+def pool_sequence_states(spark: SparkSession, folder: str, model: str = "nn_mod1") -> DataFrame:
+    """Pooled states and product embedding per application: a recurrent model's classifier input."""
+    return recurrent.pool_states(_prepared(spark, folder), read_table(spark, folder, "rnn_weights"), model)

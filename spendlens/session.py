@@ -60,3 +60,32 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """
     base = spark.conf.get(WORK_DIR_CONF, None) or checkpoint_dir(spark)
     return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED_CONF = "spendlens.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable in Python workers, once per session.
+
+    Jobs that run Python code inside tasks call it.  Where the package is
+    installed on every executor it is harmless; elsewhere it zips the package
+    and adds it with ``addPyFile``.
+    """
+    if spark.conf.get(_SHIPPED_CONF, "false") == "true":
+        return
+    import os
+    import zipfile
+
+    import spendlens
+
+    root = os.path.dirname(os.path.abspath(spendlens.__file__))
+    target = os.path.join(tempfile.mkdtemp(prefix="spendlens-pkg-"), "spendlens.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(folder, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(root)))
+    spark.sparkContext.addPyFile(target)
+    spark.conf.set(_SHIPPED_CONF, "true")

@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import features, recurrent, reports, scores, sequences
-from spendlens.plans import feature_table
+from spendlens.operators import approx, features, quality, recurrent, reports, scores, sequences
+from spendlens.plans import feature_table, ingest
 from spendlens.schema import BOOSTED_MODELS, RECURRENT_MODELS
 from spendlens.session import work_dir
 from spendlens.sources import score_files
-from spendlens.sources.tables import read_table
+from spendlens.sources.tables import read_table, table_path
 
 
 def amount_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -246,3 +246,58 @@ def encode_sequences(spark: SparkSession, folder: str, model: str = "nn_mod1") -
 def pool_sequence_states(spark: SparkSession, folder: str, model: str = "nn_mod1") -> DataFrame:
     """Pooled states and product embedding per application: a recurrent model's classifier input."""
     return recurrent.pool_states(_prepared(spark, folder), read_table(spark, folder, "rnn_weights"), model)
+
+
+def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Validates the delivered transactions: writes the clean table and the
+    quarantine table and returns the clean rows."""
+    result = ingest.ingest_transactions(
+        spark, [table_path(folder, "transactions")], read_table(spark, folder, "embedding_sizes"), work_dir(spark, "ingest-transactions")
+    )
+    return result.clean
+
+
+def ingest_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads the application list: one row per application, invalid rows quarantined."""
+    return ingest.ingest_applications(spark, [table_path(folder, "applications")], work_dir(spark, "ingest-applications")).clean
+
+
+def transaction_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated, conflicting, incomplete and invalid rows per application."""
+    sizes = quality.collect_cardinalities(read_table(spark, folder, "embedding_sizes"))
+    return quality.transaction_quality_report(read_table(spark, folder, "transactions"), sizes, read_table(spark, folder, "applications"))
+
+
+def approx_amount_median(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median amount per application from a quantile sketch."""
+    return approx.approx_amount_median(read_table(spark, folder, "transactions"))
+
+
+def approx_distinct_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct counts of five coded features per application."""
+    return approx.approx_distinct_categories(read_table(spark, folder, "transactions"))
+
+
+def approx_mcc_heavy_hitters(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
+    """The merchant codes with the most transactions."""
+    return approx.heavy_hitters(read_table(spark, folder, "transactions"), "mcc", k)
+
+
+def approx_score_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate deciles of each model's scores."""
+    return approx.score_quantiles(read_table(spark, folder, "model_scores"))
+
+
+def approx_sequence_length_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate percentiles of transactions per application."""
+    return approx.sequence_length_quantiles(read_table(spark, folder, "transactions"))
+
+
+def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
+    """ROC AUC of each model over at most 1000 quantile bins of its scores."""
+    return approx.approx_roc_auc(read_table(spark, folder, "model_scores"), read_table(spark, folder, "applications"))
+
+
+def approx_rank_blend(spark: SparkSession, folder: str) -> DataFrame:
+    """The rank blend with approximate ranks."""
+    return approx.approx_rank_blend(read_table(spark, folder, "model_scores"))

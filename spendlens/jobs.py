@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import approx, features, quality, recurrent, reports, scores, sequences
-from spendlens.plans import feature_table, ingest
+from spendlens.operators import approx, features, models, quality, recurrent, reports, scores, sequences
+from spendlens.plans import feature_table, ingest, scoring
 from spendlens.schema import BOOSTED_MODELS, RECURRENT_MODELS
 from spendlens.session import work_dir
 from spendlens.sources import score_files
@@ -301,3 +301,37 @@ def approx_roc_auc(spark: SparkSession, folder: str) -> DataFrame:
 def approx_rank_blend(spark: SparkSession, folder: str) -> DataFrame:
     """The rank blend with approximate ranks."""
     return approx.approx_rank_blend(read_table(spark, folder, "model_scores"))
+
+
+def fit_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Regularised logistic regression of the label on spending features."""
+    design = models.spending_design(read_table(spark, folder, "transactions"), read_table(spark, folder, "applications"))
+    return models.fit_logistic_regression(design)
+
+
+def score_boosted_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Fits the four boosted models, writes one CSV per model (header
+    ``app_id,flag``) and returns the written scores."""
+    scored = scoring.score_boosted_models(
+        read_table(spark, folder, "transactions"), read_table(spark, folder, "applications"), read_table(spark, folder, "feature_lists")
+    )
+    return scoring.write_and_read_scores(spark, scored, work_dir(spark, "boosted-scores"), "flag")
+
+
+def train_sequence_classifier(spark: SparkSession, folder: str, model: str = "nn_mod1", epochs: int = 5) -> DataFrame:
+    """Trains a classifier on pooled sequence features; the mean loss per epoch."""
+    return scoring.train_sequence_classifier(_prepared(spark, folder), read_table(spark, folder, "rnn_weights"), model, epochs)
+
+
+def score_applications(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole job from raw transactions to one blended final score per application."""
+    return scoring.score_applications(
+        spark,
+        read_table(spark, folder, "transactions"),
+        read_table(spark, folder, "applications"),
+        read_table(spark, folder, "feature_lists"),
+        read_table(spark, folder, "bin_edges"),
+        read_table(spark, folder, "length_buckets"),
+        read_table(spark, folder, "rnn_weights"),
+        work_dir(spark, "score-applications"),
+    )

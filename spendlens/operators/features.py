@@ -208,3 +208,78 @@ def zero_amount_features(transactions: DataFrame) -> DataFrame:
         F.try_divide(F.count_if(amnt == 0).cast("double"), F.count(amnt).cast("double")).alias("zero_share"),
         (F.count_if(amnt == 0) > 0).alias("has_zero"),
     )
+
+
+def amount_counts(transactions: DataFrame) -> DataFrame:
+    """``(app_id, amnt, cnt)``: rows per application and amount, with missing
+    amounts (NULL or NaN) as one NULL group; the mergeable state of the profile."""
+    return (
+        transactions.select(KEY, missing_as_null("amnt").alias("amnt"))
+        .groupBy(KEY, "amnt")
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    )
+
+
+def merge_amount_counts(*parts: DataFrame) -> DataFrame:
+    """Adds up amount-count states, e.g. the stored state and a new batch."""
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy(KEY, "amnt").agg(F.sum("cnt").alias("cnt"))
+
+
+def amount_profile_from_counts(counts: DataFrame) -> DataFrame:
+    """The amount profile of ``amount_counts`` rows, exact without the raw rows.
+
+    Sums are weighted by the count; the sample deviation uses the sums of
+    squares around zero, which is accurate for these amount ranges, and is 0
+    exactly when all values are equal.  Medians come from the range-split
+    positions over the counts.
+    """
+    v = F.col("amnt")
+    c = F.col("cnt")
+    rub = descale_amount(v)
+    present = v.isNotNull()
+    stats = counts.groupBy(KEY).agg(
+        F.sum(F.when(present, c).otherwise(0)).alias("n"),
+        F.sum(c * v).alias("s1"),
+        F.sum(c * v * v).alias("s2"),
+        F.max(v).alias("mx"),
+        F.min(v).alias("mn"),
+        F.sum(F.when(v == 0, c).otherwise(0)).alias("zeros"),
+        F.sum(c * rub).alias("r1"),
+        F.sum(c * rub * rub).alias("r2"),
+    )
+    med = group_medians(counts.filter(present), [KEY], "amnt", count_col="cnt")
+    out = stats.join(med.select(KEY, "median_lo", "median_hi"), KEY, "left")
+    n = F.col("n")
+    nd = n.cast("double")
+
+    def std(s1: str, s2: str):
+        m2 = F.col(s2) - F.col(s1) * F.col(s1) / nd
+        same = F.col("mx") == F.col("mn")
+        return F.when(n >= 2, F.when(same, F.lit(0.0)).otherwise(F.sqrt(F.greatest(m2, F.lit(0.0)) / (nd - 1))))
+
+    lo, hi = F.col("median_lo"), F.col("median_hi")
+    zeros = F.col("zeros")
+    cols = {
+        "amnt_count": n,
+        "amnt_mean": F.try_divide(F.col("s1"), nd),
+        "amnt_max": F.col("mx"),
+        "amnt_min": F.col("mn"),
+        "amnt_sum": F.coalesce(F.col("s1"), F.lit(0.0)),
+        "amnt_median": (lo + hi) / 2,
+        "amnt_std": std("s1", "s2"),
+        "amnt_zero_count": zeros,
+        "amnt_zero_share": F.try_divide(zeros.cast("double"), nd),
+        "amnt_rub_count": n,
+        "amnt_rub_mean": F.try_divide(F.col("r1"), nd),
+        "amnt_rub_max": descale_amount("mx"),
+        "amnt_rub_min": descale_amount("mn"),
+        "amnt_rub_sum": F.coalesce(F.col("r1"), F.lit(0.0)),
+        "amnt_rub_median": (descale_amount(lo) + descale_amount(hi)) / 2,
+        "amnt_rub_std": std("r1", "r2"),
+        "amnt_rub_zero_count": zeros,
+        "amnt_rub_zero_share": F.try_divide(zeros.cast("double"), nd),
+    }
+    return out.select(F.col(KEY), *[cols[name].alias(name) for name in AMOUNT_PROFILE_COLUMNS[1:]])

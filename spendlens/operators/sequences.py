@@ -101,7 +101,7 @@ def truncation_report(transactions: DataFrame, n: int = 750) -> DataFrame:
     )
 
 
-def _field(name: str):
+def field_of(name: str):
     return lambda s: s.getField(name)
 
 
@@ -111,7 +111,7 @@ def build_sequences(transactions: DataFrame, edges: dict[str, list[float]], n: i
     steps = step_codes(last_n_transactions(transactions, n), edges)
     packed = steps.select(KEY, F.struct(F.col(ORDER), *[F.col(c) for c in SEQUENCE_CHANNELS]).alias("s"))
     grouped = packed.groupBy(KEY).agg(F.array_sort(F.collect_list("s")).alias("steps"))
-    channels = F.array(*[F.transform("steps", _field(c)) for c in SEQUENCE_CHANNELS])
+    channels = F.array(*[F.transform("steps", field_of(c)) for c in SEQUENCE_CHANNELS])
     return grouped.select(KEY, F.size("steps").cast("int").alias("sequence_length"), channels.alias("sequences"))
 
 

@@ -33,84 +33,119 @@ def _medians(values: DataFrame, group_cols: Sequence[str], value_col: str) -> Da
     return group_medians(counts, group_cols, value_col)
 
 
-def amount_profile(transactions: DataFrame, legacy_labels: bool = False) -> DataFrame:
-    """Count, mean, extremes, sum, exact median, sample deviation and zero count and
-    share of the scaled amount ``amnt`` and the de-scaled amount ``amnt_rub``.
-
-    A value is missing when ``amnt`` is NULL or NaN.  ``zero_count`` counts rows
-    with ``amnt = 0`` for both columns.  With ``legacy_labels`` three labels are
-    shifted the way the boosted models were trained: ``_zero_count`` holds the
-    median, ``_median`` the deviation, ``_std`` the zero count (NULL when none)
-    and ``_zero_share`` the median over the count.
+def numeric_profile(transactions: DataFrame, amounts: bool = True, gaps: bool = True, legacy_labels: bool = False) -> DataFrame:
+    """Amount and time-gap statistics per application from one aggregate and one
+    exact-median plan shared by the three numeric columns.
+
+    Amount columns (``amounts``): count, mean, extremes, sum, exact median,
+    sample deviation and zero-amount count and share of ``amnt`` and the
+    de-scaled ``amnt_rub``; a value is missing when ``amnt`` is NULL or NaN, and
+    ``zero_count`` tests ``amnt = 0`` for both.  With ``legacy_labels`` three
+    labels are shifted the way the boosted models were trained: ``_zero_count``
+    holds the median, ``_median`` the deviation, ``_std`` the zero count (NULL
+    when none) and ``_zero_share`` the median over the count.
+
+    Gap columns (``gaps``): mean, extremes, sum, exact median and sample
+    deviation of ``hour_diff`` and ``days_before`` as doubles; an all-NULL
+    column sums to 0.
     """
-    rows = transactions.select(KEY, missing_as_null("amnt").alias("amnt"))
-    rub = descale_amount("amnt")
-    stats = rows.groupBy(KEY).agg(
-        F.count("amnt").alias("n"),
-        F.avg("amnt").alias("amnt_mean"),
-        F.max("amnt").alias("mx"),
-        F.min("amnt").alias("mn"),
-        F.coalesce(F.sum("amnt"), F.lit(0.0)).alias("amnt_sum"),
-        F.stddev_samp("amnt").alias("amnt_std"),
-        F.count_if(F.col("amnt") == 0).alias("zeros"),
-        F.avg(rub).alias("amnt_rub_mean"),
-        F.coalesce(F.sum(rub), F.lit(0.0)).alias("amnt_rub_sum"),
-        F.stddev_samp(rub).alias("amnt_rub_std"),
+    wanted = ([missing_as_null("amnt").alias("amnt")] if amounts else []) + (
+        [F.col(c).cast("double").alias(c) for c in GAP_COLUMNS] if gaps else []
     )
-    med = _medians(rows, [KEY], "amnt")
-    out = stats.join(med.select(KEY, "median_lo", "median_hi"), KEY, "left")
-    lo, hi = F.col("median_lo"), F.col("median_hi")
-    amnt_median = (lo + hi) / 2
-    rub_median = (descale_amount(lo) + descale_amount(hi)) / 2
-    n = F.col("n")
-    zeros = F.col("zeros")
-    cols = {
-        "amnt_count": n,
-        "amnt_mean": F.col("amnt_mean"),
-        "amnt_max": F.col("mx"),
-        "amnt_min": F.col("mn"),
-        "amnt_sum": F.col("amnt_sum"),
-        "amnt_rub_count": n,
-        "amnt_rub_mean": F.col("amnt_rub_mean"),
-        "amnt_rub_max": descale_amount("mx"),
-        "amnt_rub_min": descale_amount("mn"),
-        "amnt_rub_sum": F.col("amnt_rub_sum"),
-    }
-    for prefix, median, std in (("amnt", amnt_median, F.col("amnt_std")), ("amnt_rub", rub_median, F.col("amnt_rub_std"))):
-        if legacy_labels:
-            cols[f"{prefix}_median"] = std
-            cols[f"{prefix}_std"] = F.when(zeros > 0, zeros.cast("double"))
-            cols[f"{prefix}_zero_count"] = median
-            cols[f"{prefix}_zero_share"] = F.try_divide(median, n.cast("double"))
-        else:
-            cols[f"{prefix}_median"] = median
-            cols[f"{prefix}_std"] = std
-            cols[f"{prefix}_zero_count"] = zeros
-            cols[f"{prefix}_zero_share"] = F.try_divide(zeros.cast("double"), n.cast("double"))
-    return out.select(F.col(KEY), *[cols[c].alias(c) for c in AMOUNT_PROFILE_COLUMNS[1:]])
-
-
-def time_gap_profile(transactions: DataFrame) -> DataFrame:
-    """Mean, extremes, sum, exact median and sample deviation of ``hour_diff`` and
-    ``days_before``, all as doubles; an all-NULL column sums to 0."""
-    rows = transactions.select(KEY, *[F.col(c).cast("double").alias(c) for c in GAP_COLUMNS])
+    rows = transactions.select(KEY, *wanted)
+    rub = descale_amount("amnt")
     aggs = []
-    for c in GAP_COLUMNS:
+    if amounts:
         aggs += [
-            F.avg(c).alias(f"{c}_mean"),
-            F.max(c).alias(f"{c}_max"),
-            F.min(c).alias(f"{c}_min"),
-            F.coalesce(F.sum(c), F.lit(0.0)).alias(f"{c}_sum"),
-            F.stddev_samp(c).alias(f"{c}_std"),
+            F.count("amnt").alias("n"),
+            F.avg("amnt").alias("amnt_mean"),
+            F.max("amnt").alias("mx"),
+            F.min("amnt").alias("mn"),
+            F.coalesce(F.sum("amnt"), F.lit(0.0)).alias("amnt_sum"),
+            F.stddev_samp("amnt").alias("amnt_std"),
+            F.count_if(F.col("amnt") == 0).alias("zeros"),
+            F.avg(rub).alias("amnt_rub_mean"),
+            F.coalesce(F.sum(rub), F.lit(0.0)).alias("amnt_rub_sum"),
+            F.stddev_samp(rub).alias("amnt_rub_std"),
         ]
+    if gaps:
+        for c in GAP_COLUMNS:
+            aggs += [
+                F.avg(c).alias(f"{c}_mean"),
+                F.max(c).alias(f"{c}_max"),
+                F.min(c).alias(f"{c}_min"),
+                F.coalesce(F.sum(c), F.lit(0.0)).alias(f"{c}_sum"),
+                F.stddev_samp(c).alias(f"{c}_std"),
+            ]
     stats = rows.groupBy(KEY).agg(*aggs)
-    # Both columns share one median plan: unpivot to (app_id, feature, value).
-    long = rows.select(KEY, F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in GAP_COLUMNS])))
+    median_cols = (["amnt"] if amounts else []) + (list(GAP_COLUMNS) if gaps else [])
+    long = rows.select(KEY, F.inline(F.array(*[F.struct(F.lit(c).alias("feature"), F.col(c).alias("value")) for c in median_cols])))
     med = _medians(long, [KEY, "feature"], "value")
-    wide = med.groupBy(KEY).agg(
-        *[F.max(F.when(F.col("feature") == c, (F.col("median_lo") + F.col("median_hi")) / 2)).alias(f"{c}_median") for c in GAP_COLUMNS]
+    middles = med.groupBy(KEY).agg(
+        *[
+            agg
+            for c in median_cols
+            for agg in (
+                F.max(F.when(F.col("feature") == c, F.col("median_lo"))).alias(f"{c}__lo"),
+                F.max(F.when(F.col("feature") == c, F.col("median_hi"))).alias(f"{c}__hi"),
+            )
+        ]
     )
-    return stats.join(wide, KEY, "left").select(*GAP_PROFILE_COLUMNS)
+    out = stats.join(middles, KEY, "left")
+    cols: dict[str, F.Column] = {}
+    names: list[str] = []
+    if amounts:
+        lo, hi = F.col("amnt__lo"), F.col("amnt__hi")
+        amnt_median = (lo + hi) / 2
+        rub_median = (descale_amount(lo) + descale_amount(hi)) / 2
+        n = F.col("n")
+        zeros = F.col("zeros")
+        cols.update(
+            {
+                "amnt_count": n,
+                "amnt_mean": F.col("amnt_mean"),
+                "amnt_max": F.col("mx"),
+                "amnt_min": F.col("mn"),
+                "amnt_sum": F.col("amnt_sum"),
+                "amnt_rub_count": n,
+                "amnt_rub_mean": F.col("amnt_rub_mean"),
+                "amnt_rub_max": descale_amount("mx"),
+                "amnt_rub_min": descale_amount("mn"),
+                "amnt_rub_sum": F.col("amnt_rub_sum"),
+            }
+        )
+        for prefix, median, std in (("amnt", amnt_median, F.col("amnt_std")), ("amnt_rub", rub_median, F.col("amnt_rub_std"))):
+            if legacy_labels:
+                cols[f"{prefix}_median"] = std
+                cols[f"{prefix}_std"] = F.when(zeros > 0, zeros.cast("double"))
+                cols[f"{prefix}_zero_count"] = median
+                cols[f"{prefix}_zero_share"] = F.try_divide(median, n.cast("double"))
+            else:
+                cols[f"{prefix}_median"] = median
+                cols[f"{prefix}_std"] = std
+                cols[f"{prefix}_zero_count"] = zeros
+                cols[f"{prefix}_zero_share"] = F.try_divide(zeros.cast("double"), n.cast("double"))
+        names += AMOUNT_PROFILE_COLUMNS[1:]
+    if gaps:
+        for c in GAP_COLUMNS:
+            for stat in ("mean", "max", "min", "sum", "std"):
+                cols[f"{c}_{stat}"] = F.col(f"{c}_{stat}")
+            cols[f"{c}_median"] = (F.col(f"{c}__lo") + F.col(f"{c}__hi")) / 2
+        names += GAP_PROFILE_COLUMNS[1:]
+    return out.select(F.col(KEY), *[cols[c].alias(c) for c in names])
+
+
+def amount_profile(transactions: DataFrame, legacy_labels: bool = False) -> DataFrame:
+    """Count, mean, extremes, sum, exact median, sample deviation and zero count and
+    share of the scaled amount ``amnt`` and the de-scaled amount ``amnt_rub``
+    (see :func:`numeric_profile`)."""
+    return numeric_profile(transactions, amounts=True, gaps=False, legacy_labels=legacy_labels)
+
+
+def time_gap_profile(transactions: DataFrame) -> DataFrame:
+    """Mean, extremes, sum, exact median and sample deviation of ``hour_diff`` and
+    ``days_before``, all as doubles; an all-NULL column sums to 0."""
+    return numeric_profile(transactions, amounts=False, gaps=True)
 
 
 def category_histogram(transactions: DataFrame, features: Sequence[str] = MODE_FEATURES, keep_null_values: bool = False) -> DataFrame:

@@ -76,7 +76,9 @@ def value_positions(
     values; ``group_total`` the group's whole count.
     """
     groups = list(group_cols)
-    ranged = with_value_range(counts, value_col, ranges)
+    # The counts feed both the cut points and the ranking; a checkpoint computes
+    # them once and cuts the lineage before the second pass.
+    ranged = with_value_range(counts.checkpoint(), value_col, ranges)
 
     in_range = Window.partitionBy(*groups, _RANGE).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_below_in_range", F.coalesce(F.sum(count_col).over(in_range), F.lit(0)))

@@ -225,9 +225,13 @@ def shuffle_bucket_order(spark: SparkSession, folder: str, seed: int = 7, epoch:
 
 
 def score_sequence_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores every prepared sequence with the three recurrent models, writes one
-    CSV per model (header ``app_id,score``) and returns the written scores."""
-    scores = recurrent.score_sequences(_prepared(spark, folder), read_table(spark, folder, "rnn_weights"), RECURRENT_MODELS)
+    """Prepares and stores the sequences once, scores them with the three recurrent
+    models, writes one CSV per model (header ``app_id,score``) and returns the
+    written scores."""
+    stored = work_dir(spark, "sequence-buckets")
+    sequences.write_sequence_buckets(_prepared(spark, folder), stored)
+    prepared = sequences.read_sequence_buckets(spark, stored)
+    scores = recurrent.score_sequences(prepared, read_table(spark, folder, "rnn_weights"), RECURRENT_MODELS)
     out = work_dir(spark, "recurrent-scores")
     score_files.write_score_files(scores, out, "score")
     return score_files.read_score_files(spark, [out])

@@ -28,6 +28,8 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.session import checkpointed
+
 _RANGE = "_value_range"
 _RANGE_INPUT = "_value_range_input"
 
@@ -78,7 +80,7 @@ def value_positions(
     groups = list(group_cols)
     # The counts feed both the cut points and the ranking; a checkpoint computes
     # them once and cuts the lineage before the second pass.
-    ranged = with_value_range(counts.checkpoint(), value_col, ranges)
+    ranged = with_value_range(checkpointed(counts), value_col, ranges)
 
     in_range = Window.partitionBy(*groups, _RANGE).orderBy(value_col).rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("_below_in_range", F.coalesce(F.sum(count_col).over(in_range), F.lit(0)))

@@ -92,3 +92,11 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(root)))
     spark.sparkContext.addPyFile(target)
     spark.conf.set(_SHIPPED_CONF, "true")
+
+
+def checkpointed(df):
+    """``df.checkpoint()`` into the session's shared checkpoint folder (see
+    :func:`checkpoint_dir`): materialises the data once and cuts the lineage, so
+    later stages neither recompute it nor depend on lost executors."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

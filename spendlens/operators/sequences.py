@@ -51,13 +51,35 @@ def step_codes(transactions: DataFrame, edges: dict[str, list[float]]) -> DataFr
 
 
 def last_n_transactions(transactions: DataFrame, n: int = 750) -> DataFrame:
-    """Each application's latest ``n`` rows by transaction number (all if fewer)."""
+    """Each application's latest ``n`` rows by transaction number (all if fewer).
+
+    Up to Spark's group-limit threshold the window below is planned with a
+    per-partition limit before the shuffle.  Above it, the rows after each
+    transaction number come from range-split positions instead, so a hot
+    application is never sorted in one task.
+    """
     if n < 1:
         raise ValueError("n must be at least 1")
+    threshold = int(transactions.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
+    if n > threshold:
+        return _last_n_by_positions(transactions, n)
     latest = Window.partitionBy(KEY).orderBy(F.col(ORDER).desc())
     return transactions.withColumn("_from_end", F.row_number().over(latest)).filter(F.col("_from_end") <= n).drop("_from_end")
 
 
+def _last_n_by_positions(transactions: DataFrame, n: int) -> DataFrame:
+    """``last_n_transactions`` for large ``n``: keep a transaction number's copies
+    while fewer than ``n`` rows of the application come after them."""
+    counts = transactions.groupBy(KEY, ORDER).agg(F.count(F.lit(1)).alias("cnt"))
+    pos = value_positions(counts, [KEY], ORDER)
+    after = F.col("group_total") - F.col("below") - F.col("cnt")
+    keep = pos.select(KEY, ORDER, F.least(F.col("cnt"), F.lit(n) - after).alias("_keep")).filter(F.col("_keep") > 0)
+    copies = Window.partitionBy(KEY, ORDER).orderBy(F.lit(1))
+    joined = transactions.join(keep, [KEY, ORDER], "inner")
+    numbered = joined.withColumn("_copy", F.row_number().over(copies))
+    return numbered.filter(F.col("_copy") <= F.col("_keep")).select(*transactions.columns)
+
+
 def order_transactions(transactions: DataFrame) -> DataFrame:
     """Step position of every row from oldest to newest, and its place from the end.
 

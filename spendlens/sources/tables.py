@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens.schema import APPLICATION_SCHEMA, MODEL_SCORE_SCHEMA, TRANSACTION_SCHEMA
@@ -43,3 +44,17 @@ def read_files(spark: SparkSession, paths: list[str], declared: T.StructType, wh
     for p in paths:
         check_schema(spark.read.parquet(p), declared, f"{what} {p}")
     return spark.read.schema(declared).parquet(*paths)
+
+
+def read_applications_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The application list from CSV with a header: ``app_id``, ``product`` and
+    ``flag`` when labelled.  Columns are matched by name and typed as declared,
+    so an unlabelled list (no ``flag`` column) gets a NULL flag."""
+    raw = spark.read.option("header", True).csv(path)
+    cols = []
+    for field in APPLICATION_SCHEMA.fields:
+        if field.name in raw.columns:
+            cols.append(raw[field.name].cast(field.dataType).alias(field.name))
+        else:
+            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
+    return raw.select(*cols)

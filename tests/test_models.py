@@ -72,3 +72,21 @@ def test_score_applications_end_to_end(spark, small):
     assert {r.app_id for r in rows} == prepared
     n = len(rows)
     assert all(1.0 <= r.flag <= n for r in rows)
+
+
+def test_score_with_supplied_callable(spark, small):
+    from spendlens.plans.feature_table import feature_columns
+
+    tx = spark.read.parquet(f"{small}/transactions.parquet")
+    table = feature_columns(tx, ["amnt_count", "amnt_mean"])
+
+    def make_predict():
+        def predict(x):
+            # A made-up model for the test: the share of the first column over its batch maximum.
+            return np.nan_to_num(x[:, 0] / np.nanmax(x[:, 0]))
+
+        return predict
+
+    got = models.score_with_callable(table, ["amnt_count", "amnt_mean"], "external", make_predict).collect()
+    assert len(got) == table.count()
+    assert all(0.0 <= r.score <= 1.0 and r.model == "external" for r in got)

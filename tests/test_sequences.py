@@ -96,3 +96,23 @@ def test_batches_respect_size(spark, small):
     sizes = Counter((r.shard, r.bucket_len, r.batch_index) for r in got)
     assert max(sizes.values()) <= 2
     assert all(r.shard == r.app_id % 3 for r in got)
+
+
+def test_large_n_uses_positions_and_agrees(spark, medium):
+    tx = spark.read.parquet(f"{medium}/transactions.parquet")
+    spark.conf.set("spark.sql.optimizer.windowGroupLimitThreshold", "10")
+    try:
+        by_positions = sorted(tuple(r) for r in sequences.last_n_transactions(tx, 40).select("app_id", "transaction_number").collect())
+    finally:
+        spark.conf.unset("spark.sql.optimizer.windowGroupLimitThreshold")
+    by_window = sorted(tuple(r) for r in sequences.last_n_transactions(tx, 40).select("app_id", "transaction_number").collect())
+    assert by_positions == by_window
+
+
+def test_applications_csv(spark, tmp_path):
+    from spendlens.sources.tables import read_applications_csv
+
+    path = tmp_path / "apps.csv"
+    path.write_text("app_id,product\n1,3\n2,0\n")
+    rows = read_applications_csv(spark, str(path)).collect()
+    assert [(r.app_id, r.product, r.flag) for r in rows] == [(1, 3, None), (2, 0, None)]

@@ -36,7 +36,8 @@ def test_logistic_matches_newton(spark, medium):
         assert got[term] == pytest.approx(value, rel=1e-4, abs=1e-5)
 
 
-def test_boosted_scores_cover_listed_apps_and_rank_holdout(spark, medium):
+def test_boosted_scores_cover_listed_apps_and_rank_holdout(spark, data_root):
+    medium = f"{data_root}/sf0.1"
     out = jobs.score_boosted_models(spark, medium)
     tx_apps = {r.app_id for r in spark.read.parquet(f"{medium}/transactions.parquet").select("app_id").distinct().collect()}
     apps = {r.app_id: r.flag for r in spark.read.parquet(f"{medium}/applications.parquet").distinct().collect()}

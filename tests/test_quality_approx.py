@@ -155,3 +155,17 @@ def test_approx_rank_blend_close_to_exact(spark, medium):
             assert got[k] is None
         else:
             assert abs(got[k] - v) <= 0.001 * n + 1e-9
+
+
+def test_score_files_plain_and_folders(spark, tmp_path):
+    from spendlens.sources import score_files
+
+    (tmp_path / "nn_mod1.csv").write_text("id,whatever\n1,0.5\n2,\n")
+    (tmp_path / "sol_9.csv").write_text("a,b\n3,0.25\n")
+    scored = spark.createDataFrame([(4, "sol_10", 0.75)], "app_id long, model string, score double")
+    score_files.write_score_files(scored, str(tmp_path / "written"), "flag")
+    got = sorted(
+        (r.app_id, r.model, r.score)
+        for r in score_files.read_score_files(spark, [str(tmp_path / "nn_mod1.csv"), str(tmp_path / "sol_9.csv"), str(tmp_path / "written")]).collect()
+    )
+    assert got == [(1, "nn_mod1", 0.5), (2, "nn_mod1", None), (3, "sol_9", 0.25), (4, "sol_10", 0.75)]

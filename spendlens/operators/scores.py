@@ -71,6 +71,13 @@ def rank_columns(wide: DataFrame, columns: Sequence[str], suffix: str = "_rank")
         F.inline(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value")) for c in columns])),
     )
     ranked = rank_values(long, "column", "value", "rank")
+    if set(wide.columns) == {KEY, *columns}:
+        # Every input column is in the long table, so values come back with the
+        # ranks and the wide input is not read a second time.
+        return ranked.groupBy(KEY).agg(
+            *[F.max(F.when(F.col("column") == c, F.col("value"))).alias(c) for c in columns],
+            *[F.max(F.when(F.col("column") == c, F.col("rank"))).alias(c + suffix) for c in columns],
+        )
     per_app = ranked.groupBy(KEY).agg(*[F.max(F.when(F.col("column") == c, F.col("rank"))).alias(c + suffix) for c in columns])
     return wide.join(per_app, KEY, "left")
 

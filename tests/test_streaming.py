@@ -49,10 +49,10 @@ def test_replayed_batch_is_skipped(spark, small, tmp_path):
     from spendlens.plans.incremental import apply_amount_rows
 
     apply_amount_rows(store, tx, ["batch:0"])
-    first = store.latest().version
-    # A restarted stream may hand the same batch id again; it is recognised as applied.
-    assert "batch:0" in store.applied()
-    assert store.latest().version == first
+    apply_amount_rows(store, tx.limit(0), ["batch:1"])
+    # A restarted stream may hand a batch id again; anything up to the last one counts as applied.
+    assert store.last_batch() == 1
+    assert [a for a in store.latest().applied if a.startswith("batch:")] == ["batch:1"]
 
 
 def test_incremental_rerun_and_half_written_run(spark, small, tmp_path):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import exact_dedup, line_dedup, mixing, packing, personal_data, toxicity
+from spendlens.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, personal_data, toxicity
 from spendlens.sources.tables import read_table
 
 
@@ -40,3 +40,8 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers in every document."""
     return personal_data.find_personal_data(read_table(spark, folder, "documents"))
+
+
+def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose five-word shingles are at least 75 % alike."""
+    return near_dedup.near_duplicate_groups(read_table(spark, folder, "documents"))

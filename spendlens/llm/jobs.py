@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, personal_data, toxicity
+from spendlens.llm import exact_dedup, html_extraction, line_dedup, mixing, near_dedup, packing, personal_data, toxicity
 from spendlens.sources.tables import read_table
 
 
@@ -45,3 +45,8 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose five-word shingles are at least 75 % alike."""
     return near_dedup.near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts and other surroundings."""
+    return html_extraction.extract_main_text(read_table(spark, folder, "pages"))

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendlens.llm.expressions import broadcast_if_small
 from spendlens.session import checkpointed
 
 BLOCK_TOKENS = 200_000
 _POINTS = 31
-_BROADCAST_ROWS = 100_000
 _STEPS = 6
 
 
@@ -58,11 +58,6 @@ def fit_temperature(sources: DataFrame, max_repeats: float | None = None, min_en
     return high if max_repeats is not None else low
 
 
-def _small(side: DataFrame) -> DataFrame:
-    """Marks a stored table for broadcasting if it has few enough rows; else it is shuffled."""
-    return F.broadcast(side) if side.limit(_BROADCAST_ROWS + 1).count() <= _BROADCAST_ROWS else side
-
-
 def mix_sources(
     docs: DataFrame,
     max_repeats: float | None = 2.0,
@@ -112,7 +107,7 @@ def mix_sources(
         F.floor(weight * budget + 1e-6 * F.col("tokens")).alias("budget"),
         "tokens",
     )
-    blocked = sized.join(_small(plan.select("mix_source", "blocks")), "mix_source").withColumn(
+    blocked = sized.join(broadcast_if_small(plan.select("mix_source", "blocks")), "mix_source").withColumn(
         "mix_block", F.pmod("mix_hash", F.col("blocks"))
     )
     passes = F.sequence(F.lit(0), F.floor(F.col("budget") / F.col("tokens")).cast("int"))
@@ -129,7 +124,7 @@ def mix_sources(
         .filter("before < budget")
         .select("mix_source", "mix_block", "mix_pass", "before", "block_tokens", "budget")
     )
-    chosen = blocked.join(_small(placed), ["mix_source", "mix_block"])
+    chosen = blocked.join(broadcast_if_small(placed), ["mix_source", "mix_block"])
     whole = chosen.filter("before + block_tokens <= budget").withColumn("mix_end", F.lit(None).cast("long"))
     inside = Window.partitionBy("mix_source", "mix_block", "mix_pass").orderBy("mix_hash", "doc_id")
     ending = chosen.filter("before + block_tokens > budget").withColumn("mix_end", F.col("before") + F.sum("mix_tokens").over(inside))

@@ -22,61 +22,96 @@ from spendlens.session import checkpointed, ship_package
 SIMILARITY = 75  # per cent
 SIDE = 16
 HALF_HASHES = 3
-#: A pair at the wanted similarity falls below this estimate about once in 3,000 times.
-PLAUSIBLE = 0.6
+SKETCH_HASHES = 384
+#: A pair at the wanted similarity falls below this estimate less than once in 1,000 times.
+PLAUSIBLE = 0.68
 BLOCK = 512
 _ROWS = 400
 
 
+def _least(sets: list[np.ndarray], n: int, seed: int) -> np.ndarray:
+    """The smallest value of each of ``n`` hash functions over each set; 0 for an empty one."""
+    flips, factors = seeds(n, 2 * seed), seeds(n, 2 * seed + 1)
+    out = np.zeros((len(sets), n), dtype=np.uint64)
+    sizes = np.array([len(s) for s in sets])
+    some = np.flatnonzero(sizes)
+    if len(some):
+        flat, starts = np.concatenate(sets), (np.cumsum(sizes) - sizes)[some]
+        for k in range(n):
+            out[some, k] = np.minimum.reduceat((flat ^ flips[k]) * factors[k], starts)
+    return out
+
+
+def _half_keys(sets: list[np.ndarray], collection: int) -> np.ndarray:
+    least = _least(sets, SIDE * HALF_HASHES, collection)
+    halves = np.zeros((len(sets), SIDE), dtype=np.uint64)
+    for k in range(HALF_HASHES):
+        halves = mix(halves * np.uint64(31) + least[:, k::HALF_HASHES])
+    return mix(halves + np.arange(SIDE, dtype=np.uint64))  # a half key belongs to its place
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Size and digest of each shingle set, its half keys and the low bits of its hashes."""
-    n = 2 * SIDE * HALF_HASHES
-    flips, factors = seeds(n, 1), seeds(n, 2)
+    """Size and digest of each shingle set, and its half keys of the first collection."""
+    flips, factors = seeds(2, 101), seeds(2, 102)
     for whole in batches:
         for at in range(0, whole.num_rows, _ROWS):
             batch = whole.slice(at, _ROWS)
             sets = list(shingle_sets(batch.column(1)))
-            sizes = np.array([len(s) for s in sets])
-            some = np.flatnonzero(sizes)
-            least = np.zeros((len(sets), n), dtype=np.uint64)
-            digest = np.zeros((len(sets), 2), dtype=np.uint64)
-            if len(some):
-                flat = np.concatenate(sets)
-                starts = (np.cumsum(sizes) - sizes)[some]
-                for k in range(n):
-                    least[some, k] = np.minimum.reduceat((flat ^ flips[k]) * factors[k], starts)
-                for k in range(2):
-                    digest[some, k] = np.add.reduceat(mix(flat * factors[k] + flips[k]), starts)
-            halves = np.zeros((len(sets), 2 * SIDE), dtype=np.uint64)
-            for k in range(HALF_HASHES):
-                halves = mix(halves * np.uint64(31) + least[:, k::HALF_HASHES])
-            halves += np.arange(2 * SIDE, dtype=np.uint64)  # a half key belongs to its place
-            low = (mix(least) & np.uint64(0xFFFF)).astype(np.uint16)
+            digests = [[int(mix(s * f + x).sum(dtype=np.uint64)) - 2**63 for s in sets] for f, x in zip(factors, flips)]
+            halves = _half_keys(sets, 1).view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(0),
-                    pa.array(sizes, pa.int64()),
-                    pa.array(digest[:, 0].view(np.int64)),
-                    pa.array(digest[:, 1].view(np.int64)),
-                    pa.array(list(halves[:, :SIDE].view(np.int64)), pa.list_(pa.int64())),
-                    pa.array([h.tobytes() + s.tobytes() for h, s in zip(halves[:, SIDE:], low)], pa.binary()),
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    *[pa.array(d, pa.int64()) for d in digests],
+                    pa.array(list(halves), pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "set_a", "set_b", "first_halves", "rest"],
+                ["doc_id", "n_shingles", "set_a", "set_b", "first_halves"],
             )
 
 
-def _similarities(rest: list[bytes]) -> np.ndarray:
-    """Estimated similarity of all pairs that share a table, else 0."""
-    rows = np.frombuffer(b"".join(rest), dtype=np.uint8).reshape(len(rest), -1)
-    halves = np.ascontiguousarray(rows[:, : 8 * SIDE]).view(np.uint64)
-    low = np.ascontiguousarray(rows[:, 8 * SIDE :]).view(np.uint16)
-    together = np.zeros((len(rest), len(rest)), dtype=bool)
-    for half in halves.T:
+def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Full shingle sets with their half keys of both collections and a sketch for estimates."""
+    for whole in batches:
+        for at in range(0, whole.num_rows, _ROWS):
+            batch = whole.slice(at, _ROWS)
+            sets = list(shingle_sets(batch.column(1)))
+            halves = np.hstack([_half_keys(sets, 1), _half_keys(sets, 2)])
+            sketch = (mix(_least(sets, SKETCH_HASHES, 3)) & np.uint64(255)).astype(np.uint8)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column(0),
+                    pa.array([s.tobytes() for s in sets], pa.binary()),
+                    pa.array([h.tobytes() + s.tobytes() for h, s in zip(halves, sketch)], pa.binary()),
+                ],
+                ["doc_id", "shingles", "sketch"],
+            )
+
+
+def _similarities(key: int, blocks: np.ndarray, sketches: list[bytes]) -> np.ndarray:
+    """Estimated similarity of all pairs that share a table, else 0.
+
+    A pair counts only in the group of its first common half key, and in a group of two
+    blocks only across them, so no pair comes from two groups.
+    """
+    rows = np.frombuffer(b"".join(sketches), dtype=np.uint8).reshape(len(sketches), -1)
+    halves = np.ascontiguousarray(rows[:, : 16 * SIDE]).view(np.int64)
+    first = np.zeros((len(rows), len(rows)), dtype=np.int64)
+    together = np.zeros(first.shape, dtype=bool)
+    for place in reversed(range(SIDE)):
+        half = halves[:, place]
+        first = np.where(half[:, None] == half, half, first)
+        half = halves[:, SIDE + place]
         together |= half[:, None] == half
-    same = np.zeros(together.shape, dtype=np.uint8)
-    for column in low.T:
+    together &= first == key
+    if (blocks != blocks[0]).any():
+        together &= blocks[:, None] != blocks
+    if not together.any():
+        return together.astype(np.float32)
+    same = np.zeros(together.shape, dtype=np.uint16)
+    for column in rows[:, 16 * SIDE :].T:
         same += column[:, None] == column
-    return np.where(together, same / np.float32(low.shape[1]), 0)
+    return np.where(together, same / np.float32(SKETCH_HASHES), 0)
 
 
 def _forest(alike: np.ndarray) -> list[tuple[int, int]]:
@@ -95,7 +130,7 @@ def _forest(alike: np.ndarray) -> list[tuple[int, int]]:
 
 
 def _group_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs to confirm from rows ``(group, doc_id, component, rest)`` sorted by group.
+    """Pairs to confirm from rows sorted by ``group``.
 
     Before components are known (null) a spanning forest of each group is enough;
     afterwards every plausible pair across components.
@@ -104,7 +139,8 @@ def _group_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def pairs(rows: pa.Table) -> pa.RecordBatch:
         groups = rows["group"].to_numpy()
-        ids, rest = rows["doc_id"].to_numpy(), rows["rest"].to_pylist()
+        ids, keys, blocks = (rows[c].to_numpy() for c in ("doc_id", "key", "block"))
+        sketches = rows["sketch"].to_pylist()
         known = rows["component"].null_count == 0
         component = rows["component"].to_numpy() if known else None
         cuts = np.flatnonzero(np.diff(groups)) + 1
@@ -112,7 +148,7 @@ def _group_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for a, b in zip([0, *cuts], [*cuts, len(groups)]):
             if b - a < 2 or known and (component[a:b] == component[a]).all():
                 continue
-            alike = _similarities(rest[a:b])
+            alike = _similarities(keys[a], blocks[a:b], sketches[a:b])
             if known:
                 across = np.triu((alike >= PLAUSIBLE) & (component[a:b, None] != component[a:b]), 1)
                 found = np.argwhere(across)
@@ -140,14 +176,6 @@ def _group_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pairs(pa.Table.from_batches(held))
 
 
-def _set_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for at in range(0, whole.num_rows, _ROWS):
-            batch = whole.slice(at, _ROWS)
-            sets = [s.tobytes() for s in shingle_sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["doc_id", "shingles"])
-
-
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose full sets are similar enough."""
     for batch in batches:
@@ -165,7 +193,7 @@ def _blocked(members: DataFrame) -> DataFrame:
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     block = F.pmod(F.xxhash64(F.lit(3), "doc_id"), blocks).cast("int")
     meets = F.transform(F.sequence(F.lit(0), blocks - 1), lambda other: F.xxhash64("key", F.least(block, other), F.greatest(block, other)))
-    return sized.select("doc_id", F.explode(meets).alias("group"))
+    return sized.select("doc_id", "key", block.alias("block"), F.explode(meets).alias("group"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -192,30 +220,31 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = checkpointed(
         texts.mapInArrow(
-            _signatures, "doc_id long, n_shingles long, set_a long, set_b long, first_halves array<long>, rest binary"
+            _signatures, "doc_id long, n_shingles long, set_a long, set_b long, first_halves array<long>"
         )
     )
     linkable = signed.filter("n_shingles > 0 and doc_id is not null")
     classes = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
     firsts = classes.select(F.col("first_id").alias("doc_id"), "set_a", "set_b")
-    sketches = linkable.join(firsts, ["doc_id", "set_a", "set_b"], "left_semi").dropDuplicates(["doc_id"])
-
-    members = sketches.select("doc_id", F.explode("first_halves").alias("key"))
+    members = linkable.join(firsts, ["doc_id", "set_a", "set_b"], "left_semi").select(
+        "doc_id", F.explode("first_halves").alias("key")
+    )
     meetings = checkpointed(_blocked(members))
     met = meetings.select("doc_id").distinct()
-    shingles = checkpointed(texts.join(met, "doc_id", "left_semi").mapInArrow(_set_rows, "doc_id long, shingles binary"))
-    seen = checkpointed(sketches.join(met, "doc_id", "left_semi").select("doc_id", "rest"))
+    shingles = checkpointed(texts.join(met, "doc_id", "left_semi").mapInArrow(_set_rows, "doc_id long, shingles binary, sketch binary"))
+    seen = shingles.select("doc_id", "sketch")
+    sets = shingles.select("doc_id", "shingles")
 
     def confirmed(known: DataFrame | None) -> DataFrame:
         if known is None:
             labelled = seen.withColumn("component", F.lit(None).cast("long"))
         else:
             labelled = seen.join(known, seen["doc_id"] == known["node"], "left").select(
-                "doc_id", "rest", F.coalesce("component", "doc_id").alias("component")
+                "doc_id", "sketch", F.coalesce("component", "doc_id").alias("component")
             )
-        rows = meetings.join(labelled, "doc_id").select("group", "doc_id", "component", "rest")
-        pairs = rows.repartition("group").sortWithinPartitions("group").mapInArrow(_group_pairs, "u long, v long").distinct()
-        with_sets = pairs.join(shingles.toDF("u", "set_u"), "u").join(shingles.toDF("v", "set_v"), "v")
+        rows = meetings.join(labelled, "doc_id").select("group", "key", "block", "doc_id", "component", "sketch")
+        pairs = rows.repartition("group").sortWithinPartitions("group").mapInArrow(_group_pairs, "u long, v long").filter("u <> v").distinct()
+        with_sets = pairs.join(sets.toDF("u", "set_u"), "u").join(sets.toDF("v", "set_v"), "v")
         return checkpointed(with_sets.select("u", "v", "set_u", "set_v").mapInArrow(_confirmed, "u long, v long"))
 
     near = confirmed(None)

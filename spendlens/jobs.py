@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spendlens.operators import approx, features, models, quality, recurrent, reports, scores, sequences
 from spendlens.plans import feature_table, ingest, scoring
 from spendlens.schema import BOOSTED_MODELS, RECURRENT_MODELS
-from spendlens.session import work_dir
+from spendlens.session import checkpointed, work_dir
 from spendlens.sources import score_files
 from spendlens.sources.tables import read_table, table_path
 
@@ -104,9 +104,12 @@ def average_rank_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scores.average_rank_scores(read_table(spark, folder, "model_scores"))
 
 
-def rank_blend(spark: SparkSession, folder: str) -> DataFrame:
-    """The final blended score per application from the seven model scores."""
-    return scores.rank_blend(read_table(spark, folder, "model_scores"))
+def rank_blend(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The final blended score per application from the seven model scores; also
+    writes it as CSV with the header ``app_id,flag``, to a new folder unless ``out`` is given."""
+    blend = checkpointed(scores.rank_blend(read_table(spark, folder, "model_scores")))
+    blend.select("app_id", "flag").write.option("header", True).csv(out or work_dir(spark, "rank-blend"))
+    return blend
 
 
 def rank_blend_model_groups(

@@ -84,10 +84,17 @@ def check_applications(applications: DataFrame) -> DataFrame:
 
 
 def unique_applications(checked: DataFrame) -> DataFrame:
-    """One row per valid application; two different valid rows of one app_id fail the job."""
-    valid = checked.filter(F.size("reasons") == 0)
-    grouped = valid.groupBy(KEY).agg(
-        F.count(F.lit(1)).alias("variants"), F.first("product").alias("product"), F.first("flag").alias("flag")
+    """One row per valid application; two different rows of one app_id fail the job, valid or not."""
+    grouped = (
+        checked.filter(F.col(KEY).isNotNull())
+        .groupBy(KEY)
+        .agg(
+            F.count(F.lit(1)).alias("variants"),
+            F.first("product").alias("product"),
+            F.first("flag").alias("flag"),
+            F.max(F.size("reasons")).alias("problems"),
+        )
+        .filter((F.col("variants") > 1) | (F.col("problems") == 0))
     )
     message = F.concat(F.lit("conflicting application rows for app_id "), F.col(KEY).cast("string"))
     return grouped.select(

@@ -116,11 +116,14 @@ def kept_scores(model_scores: DataFrame, models: Sequence[str]) -> DataFrame:
 
 
 def score_softmax(scores: DataFrame) -> DataFrame:
-    """Softmax of each model's scores down the column, and its averaged-tie rank."""
+    """Softmax of each model's scores down the column, and its averaged-tie rank.
+
+    The tables with one row per model are broadcast; there are as many as models.
+    """
     per_model = scores.groupBy("model").agg(F.max("score").alias("_m"))
-    shifted = scores.join(per_model, "model").withColumn("_e", F.exp(F.col("score") - F.col("_m")))
+    shifted = scores.join(F.broadcast(per_model), "model").withColumn("_e", F.exp(F.col("score") - F.col("_m")))
     totals = shifted.groupBy("model").agg(F.sum("_e").alias("_z"))
-    soft = shifted.join(totals, "model").select(KEY, "model", (F.col("_e") / F.col("_z")).alias("softmax"))
+    soft = shifted.join(F.broadcast(totals), "model").select(KEY, "model", (F.col("_e") / F.col("_z")).alias("softmax"))
     return rank_values(soft, "model", "softmax", "soft_rank").select(KEY, "model", "softmax", "soft_rank")
 
 

@@ -20,6 +20,7 @@ from spendlens.schema import DENSE_CHANNELS, SEQUENCE_CHANNELS
 
 KEY = "app_id"
 ORDER = "transaction_number"
+SHARES = 32
 
 
 def collect_edges(bin_edges: DataFrame) -> dict[str, list[float]]:
@@ -53,8 +54,10 @@ def step_codes(transactions: DataFrame, edges: dict[str, list[float]]) -> DataFr
 def last_n_transactions(transactions: DataFrame, n: int = 750) -> DataFrame:
     """Each application's latest ``n`` rows by transaction number (all if fewer).
 
-    Up to Spark's group-limit threshold the window below is planned with a
-    per-partition limit before the shuffle.  Above it, the rows after each
+    Each application is limited in shares of its rows first, so the copies of a hot
+    one that many map tasks leave do not meet in one task.  Up to Spark's
+    group-limit threshold both windows are planned with a limit before the
+    shuffle.  Above it, the rows after each
     transaction number come from range-split positions instead, so a hot
     application is never sorted in one task.
     """
@@ -63,8 +66,13 @@ def last_n_transactions(transactions: DataFrame, n: int = 750) -> DataFrame:
     threshold = int(transactions.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold", "1000"))
     if n > threshold:
         return _last_n_by_positions(transactions, n)
-    latest = Window.partitionBy(KEY).orderBy(F.col(ORDER).desc())
-    return transactions.withColumn("_from_end", F.row_number().over(latest)).filter(F.col("_from_end") <= n).drop("_from_end")
+    # A share is constant within a map task, so the limit before the shuffle still works;
+    # of each application at most SHARES * n rows are left for the last step.
+    kept = transactions.withColumn("_share", F.spark_partition_id() % SHARES)
+    for keys in ([KEY, "_share"], [KEY]):
+        latest = Window.partitionBy(*keys).orderBy(F.col(ORDER).desc())
+        kept = kept.withColumn("_from_end", F.row_number().over(latest)).filter(F.col("_from_end") <= n).drop("_from_end")
+    return kept.drop("_share")
 
 
 def _last_n_by_positions(transactions: DataFrame, n: int) -> DataFrame:

@@ -27,7 +27,8 @@ class IngestResult:
 def ingest_transactions(spark: SparkSession, paths: list[str], embedding_sizes: DataFrame, out: str) -> IngestResult:
     """Reads transaction files with the declared schema (a different schema fails),
     writes distinct valid rows to ``{out}/status=clean`` and invalid rows with
-    their reasons to ``{out}/status=quarantine``."""
+    their reasons to ``{out}/status=quarantine``, and the numbers of rows read, removed
+    and quarantined to ``{out}/_report``."""
     tx = read_files(spark, paths, TRANSACTION_SCHEMA, "transactions")
     checked = quality.check_transactions(tx, quality.collect_cardinalities(embedding_sizes))
     status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
@@ -43,7 +44,8 @@ def ingest_transactions(spark: SparkSession, paths: list[str], embedding_sizes:
         F.coalesce(F.sum(F.when(F.col("status") == "quarantine", F.col("copies"))), F.lit(0)).alias("rows_quarantined"),
         F.count_if(F.col("status") == "clean").alias("rows_clean"),
     )
-    return IngestResult(clean, quarantine, report)
+    report.write.parquet(f"{out}/_report")  # readers of the table skip this folder
+    return IngestResult(clean, quarantine, spark.read.parquet(f"{out}/_report"))
 
 
 def ingest_applications(spark: SparkSession, paths: list[str], out: str) -> IngestResult:

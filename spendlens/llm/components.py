@@ -17,6 +17,10 @@ def _links(rows: DataFrame, node: str) -> DataFrame:
     return rows.select(F.col(node).alias("u"), F.col("m").alias("v")).filter("u <> v")
 
 
+def _digest(edges: DataFrame) -> tuple:
+    return edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``u, v``), the smallest node reachable.
 
@@ -26,14 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     of the longest path.
     """
     stars = checkpointed(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u <> v").distinct())
-    state = None
+    state = _digest(stars)
     while True:
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _with_least(both).withColumn("m", F.least("u", "least")).filter("v > u")
         flatter = _links(large, "v").distinct()
         small = _with_least(flatter).withColumn("m", F.col("least"))
         stars = checkpointed(_links(small, "v").unionByName(_links(small, "u")).distinct())
-        now = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
+        now = _digest(stars)
         if now == state:
             break
         state = now

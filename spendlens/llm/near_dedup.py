@@ -235,20 +235,17 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     seen = shingles.select("doc_id", "sketch")
     sets = shingles.select("doc_id", "shingles")
 
-    def confirmed(known: DataFrame | None) -> DataFrame:
-        if known is None:
-            labelled = seen.withColumn("component", F.lit(None).cast("long"))
-        else:
-            labelled = seen.join(known, seen["doc_id"] == known["node"], "left").select(
-                "doc_id", "sketch", F.coalesce("component", "doc_id").alias("component")
-            )
-        rows = meetings.join(labelled, "doc_id").select("group", "key", "block", "doc_id", "component", "sketch")
+    def confirmed(places: DataFrame) -> DataFrame:
+        rows = places.join(seen, "doc_id").select("group", "key", "block", "doc_id", "component", "sketch")
         pairs = rows.repartition("group").sortWithinPartitions("group").mapInArrow(_group_pairs, "u long, v long").filter("u <> v").distinct()
         with_sets = pairs.join(sets.toDF("u", "set_u"), "u").join(sets.toDF("v", "set_v"), "v")
         return checkpointed(with_sets.select("u", "v", "set_u", "set_v").mapInArrow(_confirmed, "u long, v long"))
 
-    near = confirmed(None)
-    links = near.unionByName(confirmed(connected_components(near)))
+    near = connected_components(confirmed(meetings.withColumn("component", F.lit(None).cast("long"))))
+    # Only groups that components divide can still hold a link; most need no second look.
+    placed = meetings.join(near, F.col("doc_id") == F.col("node"), "left").withColumn("component", F.coalesce("component", "doc_id"))
+    divided = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
+    links = near.toDF("u", "v").unionByName(confirmed(placed.join(divided.select("group"), "group", "left_semi")))
     # Versions of one document may lie in several classes.
     versions = linkable.join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("u"), F.col("first_id").alias("v"))
     repeated = linkable.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("u"))

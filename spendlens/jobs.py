@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendlens.operators import approx, features, models, quality, recurrent, reports, scores, sequences
-from spendlens.plans import feature_table, ingest, scoring
+from spendlens.operators import approx, drift, features, models, quality, recurrent, reports, scores, sequences
+from spendlens.plans import feature_reports, feature_table, ingest, scoring
 from spendlens.schema import BOOSTED_MODELS, RECURRENT_MODELS
 from spendlens.session import checkpointed, work_dir
 from spendlens.sources import score_files
@@ -342,3 +342,46 @@ def score_applications(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "rnn_weights"),
         work_dir(spark, "score-applications"),
     )
+
+
+def score_supplied_boosted_models(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores applications with boosted models trained elsewhere, writes one CSV per
+    model (header ``app_id,flag``) and returns the written scores."""
+    scored = scoring.score_supplied_boosted_models(
+        *[read_table(spark, folder, t) for t in ("transactions", "applications", "feature_lists", "boosted_trees")]
+    )
+    return scoring.write_and_read_scores(spark, scored, work_dir(spark, "supplied-boosted-scores"), "flag")
+
+
+def score_drift_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and deciles of each model's scores per delivery, and whether they drifted."""
+    return drift.score_drift_by_delivery(read_table(spark, folder, "score_deliveries"))
+
+
+def transaction_drift_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each transaction column moved from one delivery to the next."""
+    edges = sequences.collect_edges(read_table(spark, folder, "bin_edges"))
+    return drift.transaction_drift_by_delivery(
+        read_table(spark, folder, "transactions"), read_table(spark, folder, "transaction_deliveries"), edges
+    )
+
+
+def fit_bin_edges(spark: SparkSession, folder: str) -> DataFrame:
+    """Bin edges of the dense transaction columns, derived from the data."""
+    return drift.fit_bin_edges(read_table(spark, folder, "transactions"), read_table(spark, folder, "embedding_sizes"))
+
+
+def feature_table_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean and missing share of every kept feature per credit product."""
+    return feature_reports.feature_table_by_product(*[read_table(spark, folder, t) for t in ("transactions", "applications", "feature_lists")])
+
+
+def screen_features_by_label(spark: SparkSession, folder: str) -> DataFrame:
+    """How well each feature alone tells defaults from other applications."""
+    return feature_reports.screen_features_by_label(read_table(spark, folder, "transactions"), read_table(spark, folder, "applications"))
+
+
+def calibrate_final_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Default probabilities from the blended final scores, learned from the labels."""
+    blend = checkpointed(scores.rank_blend(read_table(spark, folder, "model_scores")))
+    return scores.calibrated(blend, scores.labelled(read_table(spark, folder, "applications")))

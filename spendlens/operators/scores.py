@@ -10,19 +10,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import row_mean
 from spendlens.operators.positions import averaged_rank, value_positions
+from spendlens.session import checkpointed
 
 KEY = "app_id"
 
 
-def unique_scores(model_scores: DataFrame) -> DataFrame:
-    """One row per ``(app_id, model)``; exact repeats count once and two different
+def unique_scores(model_scores: DataFrame, keys: Sequence[str] = (KEY, "model")) -> DataFrame:
+    """One row per ``(app_id, model)`` or other ``keys``; exact repeats count once and two different
     scores (a NULL among them counting as a value) fail the job."""
-    grouped = model_scores.groupBy(KEY, "model").agg(
+    grouped = model_scores.groupBy(*keys).agg(
         F.min("score").alias("lo"),
         F.max("score").alias("hi"),
         F.count("score").alias("filled"),
@@ -30,7 +33,7 @@ def unique_scores(model_scores: DataFrame) -> DataFrame:
     )
     conflict = (F.col("lo") != F.col("hi")) | ((F.col("filled") > 0) & (F.col("filled") < F.col("rows")))
     message = F.concat(F.lit("conflicting scores for app_id "), F.col(KEY).cast("string"), F.lit(" and model "), F.col("model"))
-    return grouped.select(KEY, "model", F.when(conflict, F.raise_error(message)).otherwise(F.col("lo")).cast("double").alias("score"))
+    return grouped.select(*keys, F.when(conflict, F.raise_error(message)).otherwise(F.col("lo")).cast("double").alias("score"))
 
 
 def rank_values(long: DataFrame, group_col: str, value_col: str, rank_col: str) -> DataFrame:
@@ -140,7 +143,12 @@ def roc_auc(scored: DataFrame, group_col: str = "model") -> DataFrame:
     """
     pairs = scored.filter(F.col("score").isNotNull() & F.col("flag").isNotNull())
     counts = pairs.groupBy(group_col, "score").agg(F.count(F.lit(1)).alias("cnt"), F.count_if(F.col("flag") == 1).alias("pos"))
-    ranked = value_positions(counts, [group_col], "score")
+    return roc_auc_of_counts(counts, group_col, "score")
+
+
+def roc_auc_of_counts(counts: DataFrame, group_col: str, value_col: str) -> DataFrame:
+    """:func:`roc_auc` from one row per group and value: ``cnt`` rows, ``pos`` of them positive."""
+    ranked = value_positions(counts, [group_col], value_col)
     sums = ranked.groupBy(group_col).agg(
         F.sum("cnt").alias("n"),
         F.sum("pos").alias("positives"),
@@ -241,3 +249,35 @@ def score_coverage_audit(model_scores: DataFrame, applications: DataFrame, trans
         F.count_if(~listed_c).alias("unlisted"),
         F.count_if(listed_c & ~active_c).alias("no_transactions"),
     )
+
+
+def calibrated(scored: DataFrame, labels: DataFrame, score_col: str = "flag") -> DataFrame:
+    """``(app_id, score, probability)``: default probabilities from final scores.
+
+    The probability is the non-decreasing step function of the score that fits the
+    labels best in squared error.  Between labelled scores it keeps the value of the
+    one below, and under the lowest the value of that one.  It is NULL where the
+    score is, or if nothing is labelled.
+    """
+    rows = scored.select(KEY, F.col(score_col).cast("double").alias("score"))
+    known = rows.filter("score is not null").join(labels, KEY).groupBy("score").agg(
+        F.avg(F.col("flag").cast("double")).alias("label"), F.count("*").cast("double").alias("weight")
+    )
+    known = checkpointed(known)
+    if known.isEmpty():
+        return rows.withColumn("probability", F.lit(None).cast("double"))
+    fitted = IsotonicRegression(featuresCol="score", labelCol="label", weightCol="weight").fit(known)
+    starts, levels = [], []
+    # The model lists the first and last score of each step.
+    for start, level in zip(fitted.boundaries.toArray().tolist(), fitted.predictions.toArray().tolist()):
+        if not levels or level != levels[-1]:
+            starts.append(start)
+            levels.append(level)
+    splits = [float("-inf"), *starts[1:], float("inf")]
+    steps = rows.sparkSession.createDataFrame(list(enumerate(levels)), "step int, probability double")
+    if len(levels) == 1:
+        placed = rows.withColumn("_step", F.when(F.col("score").isNotNull(), 0.0))
+    else:
+        placed = Bucketizer(splits=splits, inputCol="score", outputCol="_step", handleInvalid="keep").transform(rows)
+    placed = placed.withColumn("step", F.when(F.col("score").isNotNull(), F.col("_step")).cast("int"))
+    return placed.join(steps, "step", "left").select(KEY, "score", "probability")

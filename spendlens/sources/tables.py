@@ -47,14 +47,28 @@ def read_files(spark: SparkSession, paths: list[str], declared: T.StructType, wh
 
 
 def read_applications_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The application list from CSV with a header: ``app_id``, ``product`` and
-    ``flag`` when labelled.  Columns are matched by name and typed as declared,
-    so an unlabelled list (no ``flag`` column) gets a NULL flag."""
-    raw = spark.read.option("header", True).csv(path)
-    cols = []
-    for field in APPLICATION_SCHEMA.fields:
-        if field.name in raw.columns:
-            cols.append(raw[field.name].cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    """The application list from CSV files with a header: ``app_id``, ``product`` and,
+    when labelled, ``flag``.
+
+    Columns are found by their exact names in each file's own header, so files may
+    order them differently.  A file without ``flag`` gives NULL flags; one without
+    another column fails.
+    """
+    # The first line of a file opens its first block.
+    lines = spark.read.text(path).select(
+        "value", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("start"),
+        F.monotonically_increasing_id().alias("line"),
+    )
+    headers = lines.filter("start = 0").groupBy("file").agg(F.min_by("value", "line").alias("header"))
+    alike = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
+    out = spark.createDataFrame([], APPLICATION_SCHEMA)
+    for group in alike:
+        raw = spark.read.option("header", True).csv(group.files)
+        names = raw.columns
+        missing = {"app_id", "product"} - set(names)
+        if missing:
+            raise ValueError(f"{group.files[0]}: no column {sorted(missing)}")
+        placed = raw.toDF(*[f"_{i}" for i in range(len(names))])
+        cols = [F.col(f"_{names.index(f.name)}") if f.name in names else F.lit(None) for f in APPLICATION_SCHEMA.fields]
+        out = out.unionByName(placed.select(*[c.cast(f.dataType).alias(f.name) for c, f in zip(cols, APPLICATION_SCHEMA.fields)]))
+    return out

@@ -13,7 +13,7 @@ import spendlens
 
 TABLES = [
     "transactions", "applications", "model_scores", "bin_edges", "length_buckets",
-    "embedding_sizes", "feature_lists", "rnn_weights",
+    "embedding_sizes", "feature_lists", "rnn_weights", "score_deliveries", "transaction_deliveries",
 ]
 
 

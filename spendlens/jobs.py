@@ -168,6 +168,17 @@ def _prepared(spark: SparkSession, folder: str, n: int = 750) -> DataFrame:
     )
 
 
+def _stored(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared sequences, written once, for jobs that read them several times."""
+    path = work_dir(spark, "sequence-buckets")
+    sequences.write_sequence_buckets(_prepared(spark, folder), path)
+    return sequences.read_sequence_buckets(spark, path)
+
+
+def _lengths(spark: SparkSession, folder: str) -> DataFrame:
+    return sequences.sequence_lengths(*[read_table(spark, folder, t) for t in ("transactions", "applications", "length_buckets")])
+
+
 def bin_dense_features(spark: SparkSession, folder: str) -> DataFrame:
     """Bin numbers of each transaction's amount, days before and hour gap."""
     edges = sequences.collect_edges(read_table(spark, folder, "bin_edges"))
@@ -195,9 +206,7 @@ def sequence_truncation_report(spark: SparkSession, folder: str, n: int = 750) -
 def prepare_sequence_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Prepares padded sequences of listed applications, stores them partitioned by
     padded length, and returns the stored table."""
-    path = work_dir(spark, "sequence-buckets")
-    sequences.write_sequence_buckets(_prepared(spark, folder), path)
-    return sequences.read_sequence_buckets(spark, path)
+    return _stored(spark, folder)
 
 
 def read_sequence_buckets(spark: SparkSession, folder: str, lengths: tuple[int, ...] | None = None) -> DataFrame:
@@ -209,7 +218,7 @@ def read_sequence_buckets(spark: SparkSession, folder: str, lengths: tuple[int,
 
 def sequence_bucket_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Applications, labels and padding per padded length."""
-    return sequences.bucket_summary(_prepared(spark, folder))
+    return sequences.bucket_summary(_lengths(spark, folder))
 
 
 def split_sequence_channels(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,22 +228,19 @@ def split_sequence_channels(spark: SparkSession, folder: str) -> DataFrame:
 
 def assign_batches(spark: SparkSession, folder: str, batch_size: int = 128, shards: int = 50) -> DataFrame:
     """Scoring batches that never mix padded lengths or shards."""
-    return sequences.assign_batches(_prepared(spark, folder), batch_size, shards)
+    return sequences.assign_batches(_lengths(spark, folder), batch_size, shards)
 
 
 def shuffle_bucket_order(spark: SparkSession, folder: str, seed: int = 7, epoch: int = 1, shards: int = 50) -> DataFrame:
     """A seeded order of the (shard, padded length) groups for one training epoch."""
-    return sequences.shuffle_bucket_order(sequences.assign_batches(_prepared(spark, folder), 128, shards), seed, epoch)
+    return sequences.shuffle_bucket_order(sequences.assign_batches(_lengths(spark, folder), 128, shards), seed, epoch)
 
 
 def score_sequence_models(spark: SparkSession, folder: str) -> DataFrame:
     """Prepares and stores the sequences once, scores them with the three recurrent
     models, writes one CSV per model (header ``app_id,score``) and returns the
     written scores."""
-    stored = work_dir(spark, "sequence-buckets")
-    sequences.write_sequence_buckets(_prepared(spark, folder), stored)
-    prepared = sequences.read_sequence_buckets(spark, stored)
-    scores = recurrent.score_sequences(prepared, read_table(spark, folder, "rnn_weights"), RECURRENT_MODELS)
+    scores = recurrent.score_sequences(_stored(spark, folder), read_table(spark, folder, "rnn_weights"), RECURRENT_MODELS)
     out = work_dir(spark, "recurrent-scores")
     score_files.write_score_files(scores, out, "score")
     return score_files.read_score_files(spark, [out])
@@ -242,17 +248,17 @@ def score_sequence_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def embed_sequence_steps(spark: SparkSession, folder: str, model: str = "nn_mod1") -> DataFrame:
     """Concatenated channel embeddings of every step of every prepared sequence."""
-    return recurrent.embed_steps(_prepared(spark, folder), read_table(spark, folder, "rnn_weights"), model)
+    return recurrent.embed_steps(_stored(spark, folder), read_table(spark, folder, "rnn_weights"), model)
 
 
 def encode_sequences(spark: SparkSession, folder: str, model: str = "nn_mod1") -> DataFrame:
     """Forward and backward GRU states of every step of every prepared sequence."""
-    return recurrent.encode_steps(_prepared(spark, folder), read_table(spark, folder, "rnn_weights"), model)
+    return recurrent.encode_steps(_stored(spark, folder), read_table(spark, folder, "rnn_weights"), model)
 
 
 def pool_sequence_states(spark: SparkSession, folder: str, model: str = "nn_mod1") -> DataFrame:
     """Pooled states and product embedding per application: a recurrent model's classifier input."""
-    return recurrent.pool_states(_prepared(spark, folder), read_table(spark, folder, "rnn_weights"), model)
+    return recurrent.pool_states(_stored(spark, folder), read_table(spark, folder, "rnn_weights"), model)
 
 
 def ingest_transactions(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,7 +333,7 @@ def score_boosted_models(spark: SparkSession, folder: str) -> DataFrame:
 
 def train_sequence_classifier(spark: SparkSession, folder: str, model: str = "nn_mod1", epochs: int = 5) -> DataFrame:
     """Trains a classifier on pooled sequence features; the mean loss per epoch."""
-    return scoring.train_sequence_classifier(_prepared(spark, folder), read_table(spark, folder, "rnn_weights"), model, epochs)
+    return scoring.train_sequence_classifier(_stored(spark, folder), read_table(spark, folder, "rnn_weights"), model, epochs)
 
 
 def score_applications(spark: SparkSession, folder: str) -> DataFrame:

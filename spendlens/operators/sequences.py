@@ -145,18 +145,29 @@ def build_sequences(transactions: DataFrame, edges: dict[str, list[float]], n: i
     return grouped.select(KEY, F.size("steps").cast("int").alias("sequence_length"), channels.alias("sequences"))
 
 
-def pad_sequences(sequences: DataFrame, length_buckets: DataFrame) -> DataFrame:
-    """Adds ``bucket_len`` (the padded length of the sequence length) and pads
-    every channel to it; an unmapped length fails the job."""
+def with_padded_length(sequences: DataFrame, length_buckets: DataFrame) -> DataFrame:
+    """Adds ``bucket_len``, the padded length of the sequence length; an unmapped length fails the job."""
     lengths = F.broadcast(collect_lengths(length_buckets))
     joined = sequences.join(lengths, "sequence_length", "left")
     message = F.concat(F.lit("no padded length for sequence length "), F.col("sequence_length").cast("string"))
     bucket = F.when(F.col("bucket_len").isNull(), F.raise_error(message)).otherwise(F.col("bucket_len")).cast("int")
-    return joined.withColumn("bucket_len", bucket).withColumn(
+    return joined.withColumn("bucket_len", bucket)
+
+
+def pad_sequences(sequences: DataFrame, length_buckets: DataFrame) -> DataFrame:
+    """Adds ``bucket_len`` and pads every channel to it."""
+    return with_padded_length(sequences, length_buckets).withColumn(
         "sequences", F.transform("sequences", lambda a: pad_right(a, F.col("bucket_len")))
     )
 
 
+def sequence_lengths(transactions: DataFrame, applications: DataFrame, length_buckets: DataFrame, n: int = 750) -> DataFrame:
+    """What :func:`prepare_sequence_buckets` returns but the sequences, from row counts alone."""
+    counts = transactions.groupBy(KEY).agg(F.least(F.count("*"), F.lit(n)).cast("int").alias("sequence_length"))
+    listed = counts.join(applications.select(KEY, "product", "flag").distinct(), KEY)
+    return with_padded_length(listed, length_buckets).select(KEY, "product", "flag", "sequence_length", "bucket_len")
+
+
 def prepare_sequence_buckets(
     transactions: DataFrame,
     applications: DataFrame,

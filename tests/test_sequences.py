@@ -116,3 +116,12 @@ def test_applications_csv(spark, tmp_path):
     path.write_text("app_id,product\n1,3\n2,0\n")
     rows = read_applications_csv(spark, str(path)).collect()
     assert [(r.app_id, r.product, r.flag) for r in rows] == [(1, 3, None), (2, 0, None)]
+
+
+def test_lengths_alone_equal_those_of_prepared_sequences(spark, odd):
+    columns = ["app_id", "product", "flag", "sequence_length", "bucket_len"]
+    alone = jobs._lengths(spark, odd)
+    assert sorted(alone.select("app_id", "bucket_len", "sequence_length").collect()) == sorted(
+        jobs._prepared(spark, odd).select("app_id", "bucket_len", "sequence_length").collect()
+    )
+    assert alone.columns == columns and "mcc" not in alone._jdf.queryExecution().executedPlan().toString()

@@ -3,7 +3,9 @@
 Every run of ``k`` words has a hash; of each ``window`` consecutive hashes the
 smallest is kept, the rightmost of equal ones.  Any passage of at least
 ``window + k - 1`` words that two texts share therefore leaves a common hash in
-both, and no shared passage of fewer than ``k`` words does.
+both, and no shared passage of fewer than ``k`` words does.  At both ends of a text
+shorter windows count too, down to a single run, so ``k`` common words at the
+beginning or at the end suffice and short texts keep several hashes.
 """
 
 from __future__ import annotations
@@ -15,9 +17,13 @@ from pyspark.sql import functions as F
 
 from spendlens.llm.expressions import computed_once
 
-GRAM_WORDS = 5
+GRAM_WORDS = 2
 WINDOW = 8
 _PLACES = 2**31
+_SPACE = r"\t-\r "
+#: Thai to Burmese, Khmer, Chinese, Japanese and Yi: scripts that put no spaces between words.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u2E80-\uA4CF\uF900-\uFAFF\uFF66-\uFF9F\x{20000}-\x{3FFFF}"
+_BETWEEN_WORDS = rf"[{_SPACE}]+|(?<=[{_UNSPACED}])(?=[^{_SPACE}])|(?<=[^{_SPACE}])(?=[{_UNSPACED}])"
 
 
 def _marked_runs(words: Column, k: int) -> Column:
@@ -47,17 +53,18 @@ def winnow(text: Column, k: int = GRAM_WORDS, window: int = WINDOW) -> Column:
 
     ``hash`` has 32 bits.  ``mark`` is ``2**31 - 1`` less the place of the run's first
     word, so of two numbers the smaller has the smaller hash or, if these are
-    equal, stands further right.  Words are parted by ASCII white space.  A text of
-    fewer than ``k`` words is one run, and so is an empty or null text.  ``window``
-    is a power of two.
+    equal, stands further right.  Words are parted by ASCII white space; in scripts
+    written without spaces each character is a word.  A text of fewer than ``k``
+    words is one run, and so is an empty or null text.  ``window`` is a power of two.
     """
-    least = _marked_runs(F.split(F.coalesce(text, F.lit("")), r"[ \t-\r]+"), k)
+    runs = _marked_runs(F.split(F.coalesce(text, F.lit("")), _BETWEEN_WORDS), k)
+    # Nulls never are the least, so windows that reach over an end hold the runs inside.
+    least = F.concat(F.array_repeat(F.lit(None).cast("long"), window - 1), runs)
     reach = 1
     while reach < window:
         least = computed_once(least, _widened(reach))
         reach *= 2
-    whole = computed_once(least, lambda runs: F.slice(runs, F.lit(1), F.greatest(F.size(runs) - (window - 1), F.lit(1))))
-    return F.array_distinct(whole)
+    return F.array_distinct(least)
 
 
 def written(fingerprint: Column) -> Column:

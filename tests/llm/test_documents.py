@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendlens.llm import exact_dedup, line_dedup, mixing, near_dedup, packing, personal_data, toxicity
+from spendlens.llm import exact_dedup, fingerprints, line_dedup, mixing, near_dedup, packing, personal_data, toxicity
 from spendlens.llm.tokens import TokenEncoder
 
 
@@ -51,6 +51,18 @@ def test_near_duplicates(odd_documents, no_documents):
     assert near_dedup.near_duplicate_groups(no_documents).count() == 0
 
 
+def test_short_texts_share_fingerprints_with_edited_versions(spark):
+    pairs = [
+        ("the red fox ran over one hill", "the red fox ran over two rivers"),
+        ("we met them in old town", "you saw him in old town"),
+        ("今天天气很好我们去公园散步吧", "今天天气很好我们去公园看电影"),
+        ("one two three four", "five six seven eight"),
+    ]
+    both = spark.createDataFrame(pairs, "a string, b string")
+    alike = both.select(fingerprints.likeness(fingerprints.winnow(F.col("a")), fingerprints.winnow(F.col("b"))).alias("x"))
+    assert [r.x > 0 for r in alike.collect()] == [True, True, True, False]
+
+
 def test_packing_is_whole(odd_documents, no_documents):
     rows = packing.pack_documents(odd_documents, with_ids=True).collect()
     by_sequence, by_document = defaultdict(list), defaultdict(list)

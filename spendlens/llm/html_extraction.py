@@ -46,6 +46,8 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[A-Za-z]+")
+#: Their classes tell of the page as a whole, such as that it has a sidebar.
+_FRAMES = ("html", "body", "article", "main")
 _LONGEST_REPEAT = 12
 
 Node = list  # [shape, characters of text or nodes of a group, optional]
@@ -75,7 +77,8 @@ def blocks(page: str) -> Iterator[tuple[str, str]]:
         if name in LEAVES:
             leaf = "" if m[2] or name in ("br", "hr") else name
         elif not m[2]:
-            words = {w.lower() for found in _NAMES.findall(m[4]) for w in _WORD.findall("".join(found))}
+            named = () if name in _FRAMES else _NAMES.findall(m[4])
+            words = {w.lower() for found in named for w in _WORD.findall("".join(found))}
             path.append(".".join([name, *sorted(words)]))
             leaf = ""
             if m[4].endswith("/"):
@@ -174,10 +177,19 @@ def expression(wrapper: list[Node]) -> str:
     return " ".join(f"({shape})?" if optional else shape for shape, _, optional in wrapper)
 
 
-def _is_boilerplate(path: str) -> bool:
+def _is_boilerplate(path: str, framed: bool = False) -> bool:
+    """Whether a block around the text is no part of the main text.
+
+    Names of blocks around a main element never count, and with ``framed`` neither do
+    those of blocks around the first article.
+    """
+    steps = path.split("/")
+    frame = next((i for i, block in enumerate(steps) if block == "main" or framed and _is_main(block)), -1)
     inside = False
-    for block in path.split("/"):
+    for i, block in enumerate(steps):
         name, *words = block.split(".")
+        if i <= frame:
+            words = []
         if name in BOILERPLATE_TAGS or name == "title" or BOILERPLATE_WORDS.intersection(words):
             return True
         if not inside and (name == "header" or "header" in words):
@@ -191,19 +203,30 @@ def _is_main(block: str) -> bool:
     return name in ("article", "main") or "main" in words or "article" in words
 
 
+def _in_main(path: str) -> bool:
+    return any(map(_is_main, path.split("/")))
+
+
 def content_slots(wrapper: list[Node]) -> set[str]:
     """The slots that hold the main text.
 
     Slots in menus, adverts and the like never do.  Of the rest, those inside an article
     do; without one, those in the smallest block that holds most of the text.
+
+    A block named like a sidebar or a comment list may be the layout around the article,
+    or a list of teasers or comments that are articles themselves.  It is taken for
+    the layout if no article stands elsewhere, nor more than twice as much text.
     """
-    mass: dict[str, int] = {}
+    everything: dict[str, int] = {}
     for path, chars in slots(wrapper):
-        if not _is_boilerplate(path):
-            mass[path] = mass.get(path, 0) + chars
-    inside = {path for path in mass if any(map(_is_main, path.split("/")))}
+        everything[path] = everything.get(path, 0) + chars
+    mass = {path: chars for path, chars in everything.items() if not _is_boilerplate(path)}
+    inside = set(filter(_in_main, mass))
     if inside:
         return inside
+    framed = {path for path in everything if _in_main(path) and not _is_boilerplate(path, framed=True)}
+    if framed and 2 * sum(everything[path] for path in framed) >= sum(mass.values()):
+        return framed
     region: list[str] = []
     while True:
         below: dict[str, int] = {}

@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendlens.llm import exact_dedup, fingerprints, line_dedup, mixing, near_dedup, packing, personal_data, toxicity
+from spendlens.llm import exact_dedup, fingerprints, html_extraction, line_dedup, mixing, near_dedup, packing, personal_data, toxicity
 from spendlens.llm.tokens import TokenEncoder
 
 
@@ -63,6 +63,27 @@ def test_short_texts_share_fingerprints_with_edited_versions(spark):
     assert [r.x > 0 for r in alike.collect()] == [True, True, True, False]
 
 
+def _main_texts(spark, pages):
+    """The main text of made-up pages, given as address and body."""
+    rows = [(i, url, f"<html>{body}</html>") for i, (url, body) in enumerate(pages)]
+    found = html_extraction.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r.text for r in sorted(found.collect(), key=lambda r: r.page_id)]
+
+
+def test_classes_of_the_layout_do_not_hide_the_article(spark):
+    story, aside = "<p>A story of some length.</p>", "<div class='sidebar'><p>Links</p></div>"
+    comments = "<div id='comments'><article class='comment'><p>First!</p></article></div>"
+    bodies = [
+        f"<body class='has-sidebar sticky-header'><article>{story}</article>{aside}</body>",
+        f"<body><article class='post comments-open'>{story}{comments}</article>{aside}</body>",
+        f"<body><div class='has-sidebar'><main class='social'>{story}</main>{aside}</div></body>",
+        f"<body><div class='has-sidebar'><article>{story}{comments}</article>{aside}</div></body>",
+        f"<body><div class='text'>{story * 3}</div><div class='related'><article><p>Next</p></article></div></body>",
+    ]
+    texts = _main_texts(spark, [(f"http://site{i}.example/", body) for i, body in enumerate(bodies)])
+    assert texts == ["A story of some length."] * 4 + [" ".join(["A story of some length."] * 3)]
+
+
 def test_packing_is_whole(odd_documents, no_documents):
     rows = packing.pack_documents(odd_documents, with_ids=True).collect()
     by_sequence, by_document = defaultdict(list), defaultdict(list)

@@ -1,19 +1,20 @@
-"""Main text of web pages by inferring a wrapper for each host.
+"""Main text of web pages by inferring a wrapper for each template of a host.
 
-Pages of a host come from a few templates.  Each page is read as a stream of block
-tags and text slots.  Streams are aligned one after the other: what repeats becomes a
+Pages of a host come from a few templates, told apart by the blocks around their
+text.  Each page is read as a stream of block tags and text slots.  Streams are aligned one after the other: what repeats becomes a
 repeated group, what only some pages have becomes optional, and what differs in text
 is a slot.  The result is a regular expression without alternatives that all pages
-of the host match.  Its slots are judged once, by the blocks around them and by how
+of the template match.  Its slots are judged once, by the blocks around them and by how
 much text all pages have there, and every page is then read through it.
 """
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 import pyarrow as pa
@@ -46,6 +47,8 @@ _TOKEN = re.compile(
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _WORD = re.compile(r"[A-Za-z]+")
+#: Blocks that order text inside a template.
+_LISTS = frozenset("ul ol dl table thead tbody tfoot blockquote figure details address fieldset".split())
 #: Their classes tell of the page as a whole, such as that it has a sidebar.
 _FRAMES = ("html", "body", "article", "main")
 _LONGEST_REPEAT = 12
@@ -240,19 +243,39 @@ def content_slots(wrapper: list[Node]) -> set[str]:
         region.append(best)
 
 
+def template_of(paths: Iterable[str]) -> str:
+    """The template of a page, given the paths of its text: a digest of the outermost
+    blocks that hold text outside boilerplate, and of those that are articles."""
+    articles, others = set(), set()
+    for path in set(paths):
+        steps = path.split("/")[:-1]
+        if _in_main(path):
+            if not _is_boilerplate(path, framed=True):
+                articles.add(tuple(steps[: next(i for i, block in enumerate(steps) if _is_main(block)) + 1]))
+        elif not _is_boilerplate(path):
+            others.add(tuple(steps[: next((i for i, block in enumerate(steps) if block.split(".")[0] in _LISTS), len(steps))]))
+    # Stray text beside the outer blocks would hide them.
+    others = {steps for steps in others if steps and steps[-1] not in ("html", "body")} or others
+    outermost = {steps for steps in others if not any(steps[:i] in others for i in range(len(steps)))}
+    return hashlib.md5(repr((sorted(articles), sorted(outermost))).encode()).hexdigest()
+
+
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The different folded streams of each host, with their text added up."""
+    """The different folded streams of each host and template, with their text added up."""
     found: dict[tuple, list[Node]] = {}
 
     def rows() -> pa.RecordBatch:
-        hosts, streams = [key[0] for key in found], [json.dumps(nodes) for nodes in found.values()]
+        hosts, templates = [key[0] for key in found], [key[1] for key in found]
+        columns = [hosts, templates, [json.dumps(nodes) for nodes in found.values()]]
         found.clear()
-        return pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(streams, pa.string())], ["host", "stream"])
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.string()) for c in columns], ["host", "template", "stream"])
 
     for batch in batches:
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-            stream = fold([[path, len(text), False] for path, text in blocks(page.as_py() or "")])
-            key = (host, _shape(stream))
+            nodes = [[path, len(text), False] for path, text in blocks(page.as_py() or "")]
+            template = template_of(path for path, _, _ in nodes)
+            stream = fold(nodes)
+            key = (host, template, _shape(stream))
             found[key] = [_merge(a, b) for a, b in zip(found[key], stream)] if key in found else stream
         if len(found) > 10_000:
             yield rows()
@@ -272,33 +295,40 @@ def host_of(url: str = "url"):
 
 
 def infer_wrappers(pages: DataFrame, shares: int = 16) -> DataFrame:
-    """``host, wrapper, content``: a regular expression for the pages of each host and its main text slots.
+    """``host, template, wrapper, content``: a regular expression for the pages of each
+    template of a host and its main text slots.
 
-    Equal streams collapse where they are read.  A host's streams are aligned in
+    Equal streams collapse where they are read.  A template's streams are aligned in
     ``shares`` groups first and the wrappers of these groups then with each other, so a
     host with a third of all pages does not wait for one task.
     """
     ship_package(pages.sparkSession)
-    streams = pages.select(host_of().alias("host"), F.col("html").cast("string").alias("html")).mapInArrow(_streams, "host string, stream string")
+    rows = pages.select(host_of().alias("host"), F.col("html").cast("string").alias("html"))
+    streams = rows.mapInArrow(_streams, "host string, template string, stream string")
     shared = streams.withColumn("share", F.pmod(F.xxhash64("stream"), F.lit(shares)))
 
     def partial(rows: pd.DataFrame) -> pd.DataFrame:
-        return pd.DataFrame({"host": rows["host"][:1], "stream": [json.dumps(_wrapper(rows))]})
+        return rows[["host", "template"]][:1].assign(stream=json.dumps(_wrapper(rows)))
 
     def final(rows: pd.DataFrame) -> pd.DataFrame:
         wrapper = _wrapper(rows)
-        return pd.DataFrame({"host": rows["host"][:1], "wrapper": [expression(wrapper)], "content": [sorted(content_slots(wrapper))]})
+        return rows[["host", "template"]][:1].assign(wrapper=expression(wrapper), content=[sorted(content_slots(wrapper))])
+
+    parts = shared.groupBy("host", "template", "share").applyInPandas(partial, "host string, template string, stream string")
+    return parts.groupBy("host", "template").applyInPandas(final, "host string, template string, wrapper string, content array<string>")
 
-    parts = shared.groupBy("host", "share").applyInPandas(partial, "host string, stream string")
-    return parts.groupBy("host").applyInPandas(final, "host string, wrapper string, content array<string>")
+
+def _main_text(found: list[tuple[str, str]], content: set[str]) -> str:
+    return " ".join(text for path, text in found if path in content)
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
         for page, content in zip(batch.column(2), batch.column(3).to_pylist()):
-            kept = set(content or ())
-            texts.append(" ".join(text for path, text in blocks(page.as_py() or "") if path in kept))
+            found = list(blocks(page.as_py() or ""))
+            # A page without text in the slots of its template is judged by itself.
+            texts.append(_main_text(found, set(content or ())) or _main_text(found, content_slots([[path, len(text), False] for path, text in found])))
         sizes = pa.array([len(t) for t in texts], pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), sizes], ["page_id", "url", "text", "n_chars"])
 
@@ -308,10 +338,16 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Character references are decoded, white space in a block is one space, and blocks are
     joined by one space.  A null or empty page, or one without main text, gives an empty
-    text.  Pages without a host share a wrapper.  Repeated rows each get a row, and
-    other columns are ignored.
+    text.  Pages without a host count as those of one host.  Repeated rows each get a
+    row, and other columns are ignored.
     """
-    wrappers = checkpointed(infer_wrappers(pages).select("host", "content"))
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.col("html").cast("string").alias("html"), host_of().alias("host"))
-    joined = rows.join(broadcast_if_small(wrappers), "host", "left").select("page_id", "url", "html", "content")
+    wrappers = checkpointed(infer_wrappers(pages).select("host", "template", "content"))
+
+    @F.arrow_udf("string")
+    def template(htmls: pa.Array) -> pa.Array:
+        return pa.array([template_of(path for path, _ in blocks(page.as_py() or "")) for page in htmls], pa.string())
+
+    html_text = F.col("html").cast("string")
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", html_text.alias("html"), host_of().alias("host"), template(html_text).alias("template"))
+    joined = rows.join(broadcast_if_small(wrappers), ["host", "template"], "left").select("page_id", "url", "html", "content")
     return joined.mapInArrow(_texts, "page_id long, url string, text string, n_chars long")

@@ -84,6 +84,19 @@ def test_classes_of_the_layout_do_not_hide_the_article(spark):
     assert texts == ["A story of some length."] * 4 + [" ".join(["A story of some length."] * 3)]
 
 
+def test_every_template_of_a_host_has_its_text(spark):
+    menu = "<div class='menu'><p>Home</p></div>"
+    article = f"<body>{menu}<article><p>A long story of many words.</p></article></body>"
+    entry = f"<body>{menu}Stray<div class='entry'><p>An entry.</p><ul><li>One item.</li></ul></div></body>"
+    post = f"<body>{menu}<div class='page'><div class='post'><p>A post.</p></div></div></body>"
+    wanted = ["A long story of many words."] * 6 + ["An entry. One item.", "A post."]
+    bodies = [article] * 6 + [entry, post]
+    texts = _main_texts(spark, [(url, body) for url in ("http://blog.example/", "no address") for body in bodies])
+    assert texts == wanted * 2
+    common = [("http://shop.example/", entry)] * 9 + [("http://shop.example/", post)]
+    assert _main_texts(spark, common)[-1] == "A post."
+
+
 def test_packing_is_whole(odd_documents, no_documents):
     rows = packing.pack_documents(odd_documents, with_ids=True).collect()
     by_sequence, by_document = defaultdict(list), defaultdict(list)

@@ -161,6 +161,28 @@ def test_personal_data(spark, odd_documents):
     assert personal_data.find_personal_data(odd_documents).count() == odd_documents.count()
 
 
+def test_personal_data_in_wide_formats(spark, data_root):
+    docs = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).select("doc_id", "text")
+    known = [(r.doc_id, r.text or "") for r in docs.filter("doc_id % 2 = 0").collect()]
+    # Every other document already has its addresses and numbers in wide formats.
+    mixed = [(i, personal_data.in_wide_form(t, personal_data.strict_spans(t))[0] if i // 4 % 2 else t) for i, t in known]
+    model = personal_data.fit_span_model(spark.createDataFrame(mixed, "doc_id long, text string"))
+    wanted, hits, wrong = Counter(), Counter(), 0
+    for row in docs.filter("doc_id % 2 = 1").collect():
+        text, spans = personal_data.in_wide_form(row.text or "", personal_data.strict_spans(row.text or ""))
+        added = model.added(text, personal_data.strict_spans(text))
+        for start, kind, end in spans:
+            wanted[kind] += 1
+            hits[kind] += any(k == kind and a < end and start < b for a, k, b in added)
+        wrong += sum(not any(a < end and start < b for a, _, b in spans) for start, _, end in added)
+    assert min(wanted[0], wanted[3]) > 50
+    assert all(hits[kind] >= 0.9 * wanted[kind] for kind in wanted), (hits, wanted)
+    assert wrong <= 0.02 * sum(wanted.values())
+    # Made-up contact details.
+    text = "Please write to jane.roe (at) mail (dot) example (dot) org or call (555) 010-7788 before 2024-01-15"
+    assert [text[a:b] for a, _, b in sorted(model.added(text, []))] == ["jane.roe (at) mail (dot) example (dot) org", "(555) 010-7788"]
+
+
 def test_toxicity_on_held_out_labels(spark, data_root, odd_documents):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

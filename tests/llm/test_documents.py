@@ -183,6 +183,15 @@ def test_personal_data_in_wide_formats(spark, data_root):
     assert [text[a:b] for a, _, b in sorted(model.added(text, []))] == ["jane.roe (at) mail (dot) example (dot) org", "(555) 010-7788"]
 
 
+def test_personal_data_late_in_long_texts_counts(spark):
+    # Made-up numbers; those of 16 digits have a wrong check digit.
+    text = "number 4111111111111112 " * 60 + "call +1 (555) 010-7788"
+    docs = spark.createDataFrame([(i, text) for i in range(8)], "doc_id long, text string")
+    model = personal_data.fit_span_model(docs)
+    assert model is not None and model.trees.trees
+    assert personal_data.fit_span_model(docs, max_candidates=1) is None
+
+
 def test_toxicity_on_held_out_labels(spark, data_root, odd_documents):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

@@ -31,10 +31,10 @@ def test_attachments_become_numbered_placeholders(spark):
 def test_fingerprints_follow_the_definition(spark):
     text = " ".join(str(i * i % 17) for i in range(200))
     grams = spark.createDataFrame([(text,)], "text string").select(
-        fingerprints._marked_runs(F.split("text", " "), 5).alias("runs"), fingerprints.winnow(F.col("text")).alias("kept")
+        fingerprints._marked_runs(F.split("text", " "), fingerprints.GRAM_WORDS).alias("runs"), fingerprints.winnow(F.col("text")).alias("kept")
     )
     row = grams.first()
-    assert sorted(row.kept) == sorted({min(row.runs[i : i + 8]) for i in range(len(row.runs) - 7)})
+    assert sorted(row.kept) == sorted({min(row.runs[max(i, 0) : i + 8]) for i in range(-7, len(row.runs))})
 
 
 def test_shared_passage_is_always_found(spark):

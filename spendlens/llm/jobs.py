@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import exact_dedup, html_extraction, line_dedup, mixing, near_dedup, packing, personal_data, toxicity
+from spendlens.llm import (
+    byte_pairs,
+    exact_dedup,
+    filter_audit,
+    html_extraction,
+    line_dedup,
+    mixing,
+    near_dedup,
+    packing,
+    personal_data,
+    toxicity,
+)
 from spendlens.sources.tables import read_table
 
 
@@ -50,3 +61,13 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def extract_main_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page, without menus, adverts and other surroundings."""
     return html_extraction.extract_main_text(read_table(spark, folder, "pages"))
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts of all documents, with digests of their ids and of the text decoded from them."""
+    return byte_pairs.token_digests(read_table(spark, folder, "documents"))
+
+
+def audit_quality_filters(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each language, in every order of applying them."""
+    return filter_audit.audit_filters(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

@@ -29,8 +29,8 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
     return [p for p in list_files(spark, folder) if p.endswith(".parquet") and not p.rsplit("/", 1)[-1].startswith(("_", "."))]
 
 
-def apply_amount_rows(store: VersionedTable, new_rows: DataFrame, applied: Sequence[str]) -> DataFrame:
-    """Merges new transaction rows into the stored amount state and profile.
+def amount_parts(store: VersionedTable, new_rows: DataFrame) -> dict[str, DataFrame | str]:
+    """The amount state and profile of ``store`` with new transaction rows merged in, to be committed.
 
     Only applications touched by the new rows are recomputed; the others keep
     their stored row.  The state is ``(app_id, amnt, cnt)``, from which every
@@ -44,8 +44,7 @@ def apply_amount_rows(store: VersionedTable, new_rows: DataFrame, applied: Seque
     recomputed = features.amount_profile_from_counts(state.join(touched, KEY, "left_semi"))
     old_profile = store.read("profile")
     profile = recomputed if old_profile is None else old_profile.join(touched, KEY, "left_anti").unionByName(recomputed)
-    store.commit({"state": state_path, "profile": profile}, list(applied))
-    return store.read("profile")
+    return {"state": state_path, "profile": profile}
 
 
 def update_amount_profile(spark: SparkSession, incoming: str, store_root: str) -> DataFrame:
@@ -55,7 +54,7 @@ def update_amount_profile(spark: SparkSession, incoming: str, store_root: str) -
     done = store.applied()
     pending = [p for p in data_files(spark, incoming) if p not in done]
     if pending:
-        return apply_amount_rows(store, read_files(spark, pending, TRANSACTION_SCHEMA, "transactions"), pending)
+        store.commit(amount_parts(store, read_files(spark, pending, TRANSACTION_SCHEMA, "transactions")), pending)
     current = store.read("profile")
     if current is None:
         raise ValueError(f"no transaction files in {incoming}")

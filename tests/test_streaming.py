@@ -10,7 +10,7 @@ from spendlens.streaming import jobs as streams
 
 
 def _rows(df):
-    return sorted(tuple(None if v != v else v for v in r) for r in df.collect())
+    return sorted((tuple(None if v != v else v for v in r) for r in df.collect()), key=str)
 
 
 def _close_tables(a, b):
@@ -43,16 +43,24 @@ def test_stream_restart_counts_nothing_twice(spark, small, tmp_path):
     _close_tables(streams.published(spark, store, "profile"), features.amount_profile(tx))
 
 
-def test_replayed_batch_is_skipped(spark, small, tmp_path):
-    tx = spark.read.parquet(f"{small}/transactions.parquet")
-    store = VersionedTable(spark, str(tmp_path / "store"))
-    from spendlens.plans.incremental import apply_amount_rows
-
-    apply_amount_rows(store, tx, ["batch:0"])
-    apply_amount_rows(store, tx.limit(0), ["batch:1"])
-    # A restarted stream may hand a batch id again; anything up to the last one counts as applied.
-    assert store.last_batch() == 1
-    assert [a for a in store.latest().applied if a.startswith("batch:")] == ["batch:1"]
+def _score_files(spark, df, folder, part):
+    df.filter(F.pmod(F.xxhash64("app_id", "model"), F.lit(2)) == part).coalesce(1).write.mode("append").parquet(folder)
+
+
+@pytest.mark.parametrize("second_folder", [False, True])
+def test_a_new_checkpoint_loses_and_repeats_nothing(spark, small, tmp_path, second_folder):
+    ms, tx = (spark.read.parquet(f"{small}/{t}.parquet") for t in ("model_scores", "transactions"))
+    one, two = str(tmp_path / "in"), str(tmp_path / ("later" if second_folder else "in"))
+    blend, counts = str(tmp_path / "blend"), str(tmp_path / "counts")
+    for i, folder in enumerate((one, two)):
+        _score_files(spark, ms, f"{folder}/scores", i)
+        tx.filter(F.pmod("transaction_number", F.lit(2)) == i).coalesce(1).write.mode("append").parquet(f"{folder}/rows")
+        # Each pass has a checkpoint folder of its own, as after the loss of the first one.
+        streams.stream_rank_blend(spark, f"{folder}/scores", blend, str(tmp_path / f"c{i}"), available_now=True).awaitTermination()
+        streams.stream_category_histogram(spark, f"{folder}/rows", counts, str(tmp_path / f"h{i}"), available_now=True).awaitTermination()
+    assert _rows(streams.published(spark, blend, "scores")) == _rows(ms.distinct())
+    _close_tables(streams.published(spark, blend, "blend"), scores.rank_blend(ms).select("app_id", "flag"))
+    _close_tables(streams.published(spark, counts, "histogram"), features.category_histogram(tx))
 
 
 def test_incremental_rerun_and_half_written_run(spark, small, tmp_path):

@@ -83,7 +83,7 @@ def mix_sources(
     ``mix_order``: sorted by it, every stretch of the result has about the target
     weights.  Rows with a null source form a source of their own.  Null texts count
     one token.  Repeated rows are taken as given.  Columns of ``docs`` whose names
-    begin with ``mix_`` are replaced.
+    begin with ``mix_`` are replaced.  An empty table gives an empty result.
     """
     own = [c for c in docs.columns if not c.lower().startswith("mix_")]
     sized = docs.select(
@@ -102,33 +102,33 @@ def mix_sources(
     budget = float(budget_tokens) / scale[0] if budget_tokens is not None and scale[0] else float(scale[1] or 0)
     plan = sources.select(
         "mix_source",
-        F.greatest(F.ceil(F.col("tokens") / block_tokens), F.lit(1)).alias("blocks"),
+        F.greatest(F.ceil(F.col("tokens") / block_tokens), F.lit(1)).alias("mix_blocks"),
         # Rounding must not cost a document of a source that is passed over whole.
-        F.floor(weight * budget + 1e-6 * F.col("tokens")).alias("budget"),
-        "tokens",
+        F.floor(weight * budget + 1e-6 * F.col("tokens")).alias("mix_budget"),
+        F.col("tokens").alias("mix_held"),
     )
-    blocked = sized.join(broadcast_if_small(plan.select("mix_source", "blocks")), "mix_source").withColumn(
-        "mix_block", F.pmod("mix_hash", F.col("blocks"))
+    blocked = sized.join(broadcast_if_small(plan.select("mix_source", "mix_blocks")), "mix_source").withColumn(
+        "mix_block", F.pmod("mix_hash", F.col("mix_blocks"))
     )
-    passes = F.sequence(F.lit(0), F.floor(F.col("budget") / F.col("tokens")).cast("int"))
-    sizes = blocked.groupBy("mix_source", "mix_block").agg(F.sum("mix_tokens").alias("block_tokens"))
+    passes = F.sequence(F.lit(0), F.floor(F.col("mix_budget") / F.col("mix_held")).cast("int"))
+    sizes = blocked.groupBy("mix_source", "mix_block").agg(F.sum("mix_tokens").alias("mix_size"))
     shuffled = (
         sizes.join(plan, "mix_source")
         .withColumn("mix_pass", F.explode(passes))
-        .withColumn("turn", F.xxhash64(F.lit(seed), "mix_pass", "mix_block"))
+        .withColumn("mix_turn", F.xxhash64(F.lit(seed), "mix_pass", "mix_block"))
     )
-    order = Window.partitionBy("mix_source").orderBy("mix_pass", "turn", "mix_block")
-    before = F.sum("block_tokens").over(order) - F.col("block_tokens")
+    order = Window.partitionBy("mix_source").orderBy("mix_pass", "mix_turn", "mix_block")
+    before = F.sum("mix_size").over(order) - F.col("mix_size")
     placed = checkpointed(
-        shuffled.withColumn("before", before)
-        .filter("before < budget")
-        .select("mix_source", "mix_block", "mix_pass", "before", "block_tokens", "budget")
+        shuffled.withColumn("mix_before", before)
+        .filter("mix_before < mix_budget")
+        .select("mix_source", "mix_block", "mix_pass", "mix_before", "mix_size", "mix_budget")
     )
     chosen = blocked.join(broadcast_if_small(placed), ["mix_source", "mix_block"])
-    whole = chosen.filter("before + block_tokens <= budget").withColumn("mix_end", F.lit(None).cast("long"))
+    whole = chosen.filter("mix_before + mix_size <= mix_budget").withColumn("mix_end", F.lit(None).cast("long"))
     inside = Window.partitionBy("mix_source", "mix_block", "mix_pass").orderBy("mix_hash", "doc_id")
-    ending = chosen.filter("before + block_tokens > budget").withColumn("mix_end", F.col("before") + F.sum("mix_tokens").over(inside))
-    mixed = whole.unionByName(ending.filter("mix_end <= budget"))
+    ending = chosen.filter("mix_before + mix_size > mix_budget").withColumn("mix_end", F.col("mix_before") + F.sum("mix_tokens").over(inside))
+    mixed = whole.unionByName(ending.filter("mix_end <= mix_budget"))
     spot = F.pmod(F.xxhash64("mix_hash", "mix_pass"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    place = (F.col("before") + spot * F.col("block_tokens")) / F.greatest("budget", F.lit(1))
+    place = (F.col("mix_before") + spot * F.col("mix_size")) / F.greatest("mix_budget", F.lit(1))
     return mixed.select(*own, "mix_tokens", "mix_pass", place.alias("mix_order"))

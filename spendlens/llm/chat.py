@@ -40,6 +40,8 @@ def text_part(text: Column) -> Column:
 
 
 def _placeholder(kind: Column, number: Column) -> Column:
+    # A kind is a plain name, so it can't hold a control string.
+    kind = F.regexp_replace(kind, "[^A-Za-z0-9_-]", "_")
     return F.concat(F.lit("<|"), kind, F.lit(":"), number.cast("string"), F.lit("|>"))
 
 
@@ -48,7 +50,8 @@ def format_conversations(turns: DataFrame, attachment_tokens: dict[str, int] | N
 
     ``turns`` has ``conv_id, turn, role`` and ``parts`` (:data:`PARTS_TYPE`) in
     order.  Text parts are written out; a part of another kind becomes a
-    placeholder numbered within its turn, such as ``<|image:1|>``.
+    placeholder numbered within its turn, such as ``<|image:1|>``; characters of its kind
+    other than letters, digits, ``_`` and ``-`` are written as ``_``.
 
     Returns ``conv_id, formatted, n_turns``; ``loss_spans``, the start and length in
     characters of every content that the loss covers (those of ``loss_role``);
@@ -57,7 +60,8 @@ def format_conversations(turns: DataFrame, attachment_tokens: dict[str, int] | N
 
     Turns are ordered by ``turn``, null first; turns with equal numbers by role and
     content, and repeated rows stay.  Null roles, parts and texts count as
-    empty; kinds without a stated size take no tokens.  Each turn is formatted where
+    empty; kinds without a stated size take no tokens.  Rows without a ``conv_id`` are
+    one conversation, and an empty table gives an empty result.  Each turn is formatted where
     it is read; only one conversation's finished turns come together in a row.
     """
     sizes = F.create_map(*[F.lit(x) for pair in (attachment_tokens or ATTACHMENT_TOKENS).items() for x in pair])

@@ -50,9 +50,10 @@ def exact_groups(docs: DataFrame, keep: str = "smallest", key: Callable[[Column]
 def drop_exact_copies(docs: DataFrame, keep: str = "smallest") -> DataFrame:
     """The documents without their exact copies, all columns kept.
 
-    Of rows that repeat both id and text one stays.  See :func:`exact_groups`
-    for nulls.
+    A row stays if its group keeps both its id and its text.  Of rows that repeat
+    both one stays.  See :func:`exact_groups` for nulls.
     """
-    stays = exact_groups(docs, keep).filter("kept").select(F.col("doc_id").alias("_stays")).distinct()
-    kept = docs.join(stays, docs["doc_id"].eqNullSafe(stays["_stays"]), "left_semi")
-    return kept.dropDuplicates(["doc_id", "text"])
+    stays = exact_groups(docs, keep).filter("kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
+    rows = docs.withColumn("_text_digest", F.sha2(F.coalesce("text", F.lit("")), 256))
+    same = rows["doc_id"].eqNullSafe(stays["_id"]) & (rows["_text_digest"] == stays["_digest"])
+    return rows.join(stays, same, "left_semi").dropDuplicates(["doc_id", "_text_digest"]).drop("_text_digest")

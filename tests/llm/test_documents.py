@@ -35,6 +35,40 @@ def test_exact_copies_leave_one_row(odd_documents, no_documents):
     assert exact_dedup.drop_exact_copies(no_documents).count() == 0
 
 
+def test_copies_with_missing_or_shared_ids(spark):
+    rows = [(3, "B"), (7, "A"), (7, "B"), (None, "C"), (None, "D"), (5, "D"), (None, "C"), (4, ""), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = Counter(map(tuple, exact_dedup.drop_exact_copies(docs).collect()))
+    assert kept == Counter([(3, "B"), (7, "A"), (None, "C"), (5, "D"), (4, "")])
+
+
+def test_mixing_keeps_columns_named_like_its_own_terms(spark):
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat('s', id % 3) AS source", "repeat('word ', 9) AS text", "id AS budget", "id AS before", "id AS blocks", "id AS tokens", "id AS share")
+    mixed = mixing.mix_sources(docs, max_repeats=2.0).collect()
+    assert {r.doc_id for r in mixed} == set(range(40))
+    assert all(r.doc_id == r.budget == r.before == r.blocks == r.tokens == r.share for r in mixed)
+
+
+def test_addresses_with_very_many_zeros():
+    zeros = "0" * 5_000
+    assert personal_data.strict_spans(f"10.{zeros}7.3.4") == [(0, 1, 5_008)]
+    assert not personal_data.strict_spans(f"10.{zeros}700.3.4")
+
+
+def test_many_spans_are_told_apart_like_by_comparing_all():
+    draw = np.random.default_rng(2)
+    for _ in range(20):
+        spans = [(int(a), 0, int(a + n)) for a, n in zip(draw.integers(0, 400, 30), draw.integers(1, 30, 30))]
+        taken, kept, apart = personal_data.Taken(spans), [], personal_data.Taken([])
+        for a, n in zip(draw.integers(0, 400, 60), draw.integers(1, 30, 60)):
+            span = (int(a), 1, int(a + n))
+            assert taken.overlaps(span) == any(x < span[2] and span[0] < y for x, _, y in spans)
+            assert apart.overlaps(span) == any(x < span[2] and span[0] < y for x, _, y in kept)
+            if not apart.overlaps(span):
+                apart.add(span)
+                kept.append(span)
+
+
 def test_repeated_lines(odd_documents, no_documents):
     found = {r.doc_id: (r.kept_text, r.n_lines, r.n_dropped) for r in line_dedup.drop_repeated_lines(odd_documents).collect()}
     assert found[6] == ("Same line of text\nanother one here\nshort", 3, 0)

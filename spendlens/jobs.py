@@ -2,19 +2,21 @@
 
 ``folder`` holds the input tables as ``{name}.parquet``.  Jobs that write
 results (score files, sequence tables, stored tables) write under a fresh
-folder from :func:`spendlens.session.work_dir` and return what they wrote as a
-DataFrame.
+folder from :func:`spendlens.session.work_dir`, or under the name ``out`` where they
+take one, and return what they wrote as a DataFrame.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spendlens.functions.columns import missing_as_null
 from spendlens.operators import approx, drift, features, models, quality, recurrent, reports, scores, sequences
 from spendlens.plans import feature_reports, feature_table, ingest, scoring
 from spendlens.schema import BOOSTED_MODELS, RECURRENT_MODELS
 from spendlens.session import checkpointed, work_dir
-from spendlens.sources import score_files
+from spendlens.sources.published import PublishedScores
 from spendlens.sources.tables import read_table, table_path
 
 
@@ -106,9 +108,11 @@ def average_rank_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def rank_blend(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """The final blended score per application from the seven model scores; also
-    writes it as CSV with the header ``app_id,flag``, to a new folder unless ``out`` is given."""
+    publishes it as CSV with the header ``app_id,flag`` under the name ``out``, where it
+    replaces that of an earlier run (see :class:`~spendlens.sources.published.PublishedScores`)."""
     blend = checkpointed(scores.rank_blend(read_table(spark, folder, "model_scores")))
-    blend.select("app_id", "flag").write.option("header", True).csv(out or work_dir(spark, "rank-blend"))
+    final = blend.select("app_id", F.lit("final").alias("model"), F.col("flag").alias("score"))
+    PublishedScores(spark, out or work_dir(spark, "rank-blend")).publish(final, "flag")
     return blend
 
 
@@ -236,14 +240,12 @@ def shuffle_bucket_order(spark: SparkSession, folder: str, seed: int = 7, epoch:
     return sequences.shuffle_bucket_order(sequences.assign_batches(_lengths(spark, folder), 128, shards), seed, epoch)
 
 
-def score_sequence_models(spark: SparkSession, folder: str) -> DataFrame:
+def score_sequence_models(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Prepares and stores the sequences once, scores them with the three recurrent
-    models, writes one CSV per model (header ``app_id,score``) and returns the
-    written scores."""
+    models, publishes one CSV per model (header ``app_id,score``) under the name ``out``
+    and returns the published scores."""
     scores = recurrent.score_sequences(_stored(spark, folder), read_table(spark, folder, "rnn_weights"), RECURRENT_MODELS)
-    out = work_dir(spark, "recurrent-scores")
-    score_files.write_score_files(scores, out, "score")
-    return score_files.read_score_files(spark, [out])
+    return scoring.publish_and_read(spark, scores, out or work_dir(spark, "recurrent-scores"), "score")
 
 
 def embed_sequence_steps(spark: SparkSession, folder: str, model: str = "nn_mod1") -> DataFrame:
@@ -322,13 +324,13 @@ def fit_logistic_regression(spark: SparkSession, folder: str) -> DataFrame:
     return models.fit_logistic_regression(design)
 
 
-def score_boosted_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Fits the four boosted models, writes one CSV per model (header
-    ``app_id,flag``) and returns the written scores."""
+def score_boosted_models(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Fits the four boosted models, publishes one CSV per model (header
+    ``app_id,flag``) under the name ``out`` and returns the published scores."""
     scored = scoring.score_boosted_models(
         read_table(spark, folder, "transactions"), read_table(spark, folder, "applications"), read_table(spark, folder, "feature_lists")
     )
-    return scoring.write_and_read_scores(spark, scored, work_dir(spark, "boosted-scores"), "flag")
+    return scoring.publish_and_read(spark, scored, out or work_dir(spark, "boosted-scores"), "flag")
 
 
 def train_sequence_classifier(spark: SparkSession, folder: str, model: str = "nn_mod1", epochs: int = 5) -> DataFrame:
@@ -336,8 +338,14 @@ def train_sequence_classifier(spark: SparkSession, folder: str, model: str = "nn
     return scoring.train_sequence_classifier(_stored(spark, folder), read_table(spark, folder, "rnn_weights"), model, epochs)
 
 
-def score_applications(spark: SparkSession, folder: str) -> DataFrame:
-    """The whole job from raw transactions to one blended final score per application."""
+def sequence_classifier_holdout_auc(spark: SparkSession, folder: str, model: str = "nn_mod1", epochs: int = 10) -> DataFrame:
+    """ROC AUC on held-out applications of the classifier of pooled sequence features, per epoch."""
+    return scoring.sequence_classifier_holdout_auc(_stored(spark, folder), read_table(spark, folder, "rnn_weights"), model, epochs)
+
+
+def score_applications(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """The whole job from raw transactions to one blended final score per application,
+    published under names in the folder ``out``."""
     return scoring.score_applications(
         spark,
         read_table(spark, folder, "transactions"),
@@ -346,17 +354,17 @@ def score_applications(spark: SparkSession, folder: str) -> DataFrame:
         read_table(spark, folder, "bin_edges"),
         read_table(spark, folder, "length_buckets"),
         read_table(spark, folder, "rnn_weights"),
-        work_dir(spark, "score-applications"),
+        out or work_dir(spark, "score-applications"),
     )
 
 
-def score_supplied_boosted_models(spark: SparkSession, folder: str) -> DataFrame:
-    """Scores applications with boosted models trained elsewhere, writes one CSV per
-    model (header ``app_id,flag``) and returns the written scores."""
+def score_supplied_boosted_models(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Scores applications with boosted models trained elsewhere, publishes one CSV per
+    model (header ``app_id,flag``) under the name ``out`` and returns the published scores."""
     scored = scoring.score_supplied_boosted_models(
         *[read_table(spark, folder, t) for t in ("transactions", "applications", "feature_lists", "boosted_trees")]
     )
-    return scoring.write_and_read_scores(spark, scored, work_dir(spark, "supplied-boosted-scores"), "flag")
+    return scoring.publish_and_read(spark, scored, out or work_dir(spark, "supplied-boosted-scores"), "flag")
 
 
 def score_drift_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
@@ -391,3 +399,22 @@ def calibrate_final_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Default probabilities from the blended final scores, learned from the labels."""
     blend = checkpointed(scores.rank_blend(read_table(spark, folder, "model_scores")))
     return scores.calibrated(blend, scores.labelled(read_table(spark, folder, "applications")))
+
+
+def publish_model_scores(spark: SparkSession, folder: str, name: str | None = None, after_run: int | None = None) -> DataFrame:
+    """Publishes the scores of every delivery, in order, under one name; what readers then find.
+
+    A delivery replaces all earlier scores of the models that it has.  ``after_run`` looks
+    back to what was published after an earlier delivery.
+    """
+    rows = read_table(spark, folder, "score_deliveries")
+    runs = rows.select(F.col("delivery_id").alias("run"), "app_id", "model", missing_as_null("score").alias("score")).distinct()
+    published = PublishedScores(spark, name or work_dir(spark, "published-scores"))
+    published.publish_runs(runs)
+    return published.read(after_run).select("app_id", "model", F.col("run").alias("delivery_id"), "score")
+
+
+def approval_cutoffs(spark: SparkSession, folder: str) -> DataFrame:
+    """For every approval rate in percent, the final score to cut at and what that means for defaults."""
+    blend = checkpointed(scores.rank_blend(read_table(spark, folder, "model_scores")))
+    return scores.approval_cutoffs(blend, scores.labelled(read_table(spark, folder, "applications")))

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions.columns import row_mean
@@ -281,3 +281,46 @@ def calibrated(scored: DataFrame, labels: DataFrame, score_col: str = "flag") ->
         placed = Bucketizer(splits=splits, inputCol="score", outputCol="_step", handleInvalid="keep").transform(rows)
     placed = placed.withColumn("step", F.when(F.col("score").isNotNull(), F.col("_step")).cast("int"))
     return placed.join(steps, "step", "left").select(KEY, "score", "probability")
+
+
+def approval_cutoffs(scored: DataFrame, labels: DataFrame, score_col: str = "flag") -> DataFrame:
+    """What approving the ``percentage`` of applications with the lowest scores means, for 1 to 100.
+
+    ``cutoff`` is the smallest score that at least so many applications do not exceed;
+    all with that score are approved.  ``default_rate`` is that of the labelled ones
+    among them, and ``declined_default_share`` the share of all defaults above the
+    cutoff.  Applications without a score take no part; no rows if none has one.
+    """
+    rows = scored.select(KEY, F.col(score_col).cast("double").alias("score")).filter("score is not null")
+    counts = checkpointed(
+        rows.join(labels, KEY, "left")
+        .groupBy("score")
+        .agg(F.count("*").alias("cnt"), F.count("flag").alias("labelled"), F.coalesce(F.sum("flag"), F.lit(0)).alias("defaults"))
+    )
+    placed = value_positions(counts.select(F.lit(0).alias("all"), "score", "cnt"), ["all"], "score")
+    first = F.floor(100 * F.col("below") / F.col("group_total")) + 1
+    last = F.floor(100 * (F.col("below") + F.col("cnt")) / F.col("group_total"))
+    reached = placed.filter(first <= last).select(F.explode(F.sequence(first, last).cast("array<int>")).alias("percentage"), F.col("score").alias("cutoff"))
+    cutoffs = {r.percentage: r.cutoff for r in reached.collect()}
+    spark = scored.sparkSession
+    percentages = spark.createDataFrame(sorted(cutoffs.items()), "percentage int, cutoff double")
+    lower = F.filter(F.array(*[F.lit(cutoffs[p]) for p in sorted(cutoffs)]), lambda c: c < F.col("score"))
+    shares = counts.groupBy((F.size(lower) + 1).alias("percentage")).agg(*[F.sum(c).alias(c) for c in ("cnt", "labelled", "defaults")])
+    # At most 100 rows from here on.
+    so_far = Window.orderBy("percentage")
+    total = F.sum("defaults").over(so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    summed = percentages.join(shares, "percentage", "left").select(
+        "percentage",
+        "cutoff",
+        *[F.coalesce(F.sum(c).over(so_far), F.lit(0)).alias(name) for c, name in (("cnt", "approved"), ("labelled", "labelled"), ("defaults", "defaults"))],
+        total.alias("all_defaults"),
+    )
+    return summed.select(
+        "percentage",
+        "cutoff",
+        "approved",
+        "labelled",
+        "defaults",
+        F.try_divide("defaults", "labelled").alias("default_rate"),
+        F.try_divide(F.col("all_defaults") - F.col("defaults"), F.col("all_defaults")).alias("declined_default_share"),
+    )

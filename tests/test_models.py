@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from spendlens import jobs
 from spendlens.operators import models, scores
+from spendlens.plans import scoring
 
 
 def _newton(x, y, l2):
@@ -59,6 +60,45 @@ def test_boosted_scores_cover_listed_apps_and_rank_holdout(spark, data_root):
             assert r.auc >= 0.6
 
 
+def test_category_rates_leave_out_their_own_fold():
+    rng = np.random.default_rng(4)
+    rows = [(int(f), str(v), int(y)) for f, v, y in zip(rng.integers(0, 3, 200), rng.integers(0, 4, 200), rng.integers(0, 2, 200))]
+    counts = []
+    for column, values in (("", {""}), ("code", {v for _, v, _ in rows})):
+        for value in values:
+            for fold in range(3):
+                own = [y for f, v, y in rows if f == fold and (not column or v == value)]
+                counts.append({"c": column, "v": value, "fold": fold, "n": len(own), "defaults": sum(own)})
+    overall, rates = models.category_rates(counts, 3, prior_rows=10)
+    for left_out in range(4):
+        rest = [(v, y) for f, v, y in rows if f != left_out]
+        mean = sum(y for _, y in rest) / len(rest)
+        assert overall[left_out] == pytest.approx(mean)
+        for value, found in rates["code"].items():
+            own = [y for v, y in rest if v == value]
+            assert found[left_out] == pytest.approx((sum(own) + 10 * mean) / (len(own) + 10))
+    assert models.category_rates([], 3, 10) == ([0.0] * 4, {})
+
+
+def test_holdout_auc_of_the_sequence_classifier(spark, data_root):
+    rows = jobs.sequence_classifier_holdout_auc(spark, f"{data_root}/sf0.1").orderBy("epoch").collect()
+    assert [r.epoch for r in rows] == list(range(1, 11))
+    assert rows[0].positives >= 50 and rows[-1].auc >= 0.55
+
+
+def test_held_out_labels_stay_out_of_the_training(spark, small):
+    prepared = jobs._stored(spark, small)
+    weights = spark.read.parquet(f"{small}/rnn_weights.parquet")
+    held_out = F.pmod("app_id", F.lit(5)) == 0
+    other = prepared.withColumn("flag", F.when(held_out, 1 - F.col("flag")).otherwise(F.col("flag")))
+    before = scoring.sequence_classifier_holdout_auc(prepared, weights, epochs=2).orderBy("epoch").collect()
+    after = scoring.sequence_classifier_holdout_auc(other, weights, epochs=2).orderBy("epoch").collect()
+    # The same scores against turned labels.
+    for a, b in zip(before, after):
+        assert a.n == b.n and a.positives == b.n - b.positives
+        assert (a.auc is None and b.auc is None) or a.auc == pytest.approx(1 - b.auc, abs=1e-9)
+
+
 def test_sequence_classifier_loss_falls(spark, medium):
     history = jobs.train_sequence_classifier(spark, medium, epochs=3).orderBy("epoch").collect()
     assert [h.epoch for h in history] == [1, 2, 3]

@@ -15,9 +15,11 @@ from spendlens.sources.tables import read_applications_csv, read_table
 from .oracle import assert_same, duck, sql_text
 
 SQL_CASES = [
-    ("fit_bin_edges", ["feature"]),
-    ("score_drift_by_delivery", ["delivery_id", "model"]),
-    ("transaction_drift_by_delivery", ["delivery_id", "feature"]),
+    ("operators/fit_bin_edges", ["feature"]),
+    ("operators/score_drift_by_delivery", ["delivery_id", "model"]),
+    ("operators/transaction_drift_by_delivery", ["delivery_id", "feature"]),
+    ("operators/approval_cutoffs", ["percentage"]),
+    ("sources/publish_model_scores", ["app_id", "model"]),
 ]
 
 
@@ -25,7 +27,7 @@ SQL_CASES = [
 @pytest.mark.parametrize("name,keys", SQL_CASES, ids=[c[0] for c in SQL_CASES])
 def test_matches_sql(spark, request, which, name, keys):
     folder = request.getfixturevalue(which)
-    assert_same(getattr(jobs, name)(spark, folder), duck(folder, sql_text(f"operators/{name}.sql")), keys=keys)
+    assert_same(getattr(jobs, name.split("/")[1])(spark, folder), duck(folder, sql_text(f"{name}.sql")), keys=keys)
 
 
 def test_calibration_pools_what_falls(spark):

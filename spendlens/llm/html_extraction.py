@@ -1,11 +1,13 @@
 """Main text of web pages by inferring a wrapper for each template of a host.
 
 Pages of a host come from a few templates, told apart by the blocks around their
-text.  Each page is read as a stream of block tags and text slots.  Streams are aligned one after the other: what repeats becomes a
-repeated group, what only some pages have becomes optional, and what differs in text
-is a slot.  The result is a regular expression without alternatives that all pages
-of the template match.  Its slots are judged once, by the blocks around them and by how
-much text all pages have there, and every page is then read through it.
+text.  Each page is read as a stream of block tags and texts.  Streams are aligned one
+after the other: what repeats becomes a repeated group, what only some pages have becomes
+optional, a text that differs between pages becomes a slot, and one that all have in
+common stays a constant of the template.  The result is a regular expression without
+alternatives that all pages of the template match.  Its slots are judged once, by the
+blocks around them and by how much text all pages have there, and every page is then
+read through it.
 """
 
 from __future__ import annotations
@@ -53,7 +55,16 @@ _LISTS = frozenset("ul ol dl table thead tbody tfoot blockquote figure details a
 _FRAMES = ("html", "body", "article", "main")
 _LONGEST_REPEAT = 12
 
-Node = list  # [shape, characters of text or nodes of a group, optional]
+#: A text is a constant of a template if so many pages have it in its place, and none another.
+CONSTANT_PAGES = 5
+
+#: [shape, characters of text or nodes of a group, optional, digest of the text or "" if texts differ, pages]
+Node = list
+
+
+def text_node(path: str, text: str) -> Node:
+    """The node of one text of one page."""
+    return [path, len(text), False, hashlib.md5(text.encode()).hexdigest()[:16], 1]
 
 
 def blocks(page: str) -> Iterator[tuple[str, str]]:
@@ -102,11 +113,11 @@ def _shape(nodes: list[Node]) -> tuple:
 def _merge(a: Node, b: Node) -> Node:
     """Two nodes of one shape, with their text added up."""
     inner = [_merge(x, y) for x, y in zip(a[1], b[1])] if isinstance(a[1], list) else a[1] + b[1]
-    return [a[0], inner, a[2] or b[2]]
+    return [a[0], inner, a[2] or b[2], a[3] if a[3] == b[3] else "", a[4] + b[4]]
 
 
 def _group(nodes: list[Node]) -> Node:
-    return ["(" + " ".join(_shape(nodes)) + ")+", nodes, False]
+    return ["(" + " ".join(_shape(nodes)) + ")+", nodes, False, "", 0]
 
 
 def fold(nodes: list[Node], known: tuple[str, ...] = ()) -> list[Node]:
@@ -126,7 +137,7 @@ def fold(nodes: list[Node], known: tuple[str, ...] = ()) -> list[Node]:
                 shape = "(" + " ".join(_shape(tail)) + ")+"
                 before = out[-k - 1] if len(out) > k else None
                 if before is not None and before[0] == shape:
-                    out[-k - 1 :] = [[shape, [_merge(x, y) for x, y in zip(before[1], tail)], before[2]]]
+                    out[-k - 1 :] = [[shape, [_merge(x, y) for x, y in zip(before[1], tail)], *before[2:]]]
                 elif _shape(out[-2 * k : -k]) == _shape(tail):
                     out[-2 * k :] = [_group([_merge(x, y) for x, y in zip(out[-2 * k : -k], tail)])]
                 elif shape in known:
@@ -158,26 +169,26 @@ def align(wrapper: list[Node], page: list[Node]) -> list[Node]:
             out.append(_merge(a[i], b[j]))
             i, j = i + 1, j + 1
         elif j == len(b) or i < len(a) and longest[i + 1][j] >= longest[i][j + 1]:
-            out.append([*a[i][:2], True])
+            out.append([*a[i][:2], True, *a[i][3:]])
             i += 1
         else:
-            out.append([*b[j][:2], True])
+            out.append([*b[j][:2], True, *b[j][3:]])
             j += 1
     return out
 
 
-def slots(wrapper: list[Node]) -> Iterator[tuple[str, int]]:
-    """Paths of the wrapper's text slots with the characters that all pages have there."""
-    for shape, inner, _ in wrapper:
+def slots(wrapper: list[Node]) -> Iterator[tuple[str, int, bool]]:
+    """Paths of the wrapper's texts, the characters that all pages have there, and whether the text is a constant."""
+    for shape, inner, _, same, pages in wrapper:
         if isinstance(inner, list):
             yield from slots(inner)
         else:
-            yield shape, inner
+            yield shape, inner, bool(same) and pages >= CONSTANT_PAGES
 
 
 def expression(wrapper: list[Node]) -> str:
     """The wrapper written as a regular expression over its slots."""
-    return " ".join(f"({shape})?" if optional else shape for shape, _, optional in wrapper)
+    return " ".join(f"({node[0]})?" if node[2] else node[0] for node in wrapper)
 
 
 def _is_boilerplate(path: str, framed: bool = False) -> bool:
@@ -214,15 +225,19 @@ def content_slots(wrapper: list[Node]) -> set[str]:
     """The slots that hold the main text.
 
     Slots in menus, adverts and the like never do.  Of the rest, those inside an article
-    do; without one, those in the smallest block that holds most of the text.
+    do, constants included; without one, those in the smallest block that holds most of
+    the text that differs between pages.  Constants beside it are no main text.
 
     A block named like a sidebar or a comment list may be the layout around the article,
     or a list of teasers or comments that are articles themselves.  It is taken for
     the layout if no article stands elsewhere, nor more than twice as much text.
     """
     everything: dict[str, int] = {}
-    for path, chars in slots(wrapper):
+    differs: set[str] = set()
+    for path, chars, constant in slots(wrapper):
         everything[path] = everything.get(path, 0) + chars
+        if not constant:
+            differs.add(path)
     mass = {path: chars for path, chars in everything.items() if not _is_boilerplate(path)}
     inside = set(filter(_in_main, mass))
     if inside:
@@ -230,6 +245,8 @@ def content_slots(wrapper: list[Node]) -> set[str]:
     framed = {path for path in everything if _in_main(path) and not _is_boilerplate(path, framed=True)}
     if framed and 2 * sum(everything[path] for path in framed) >= sum(mass.values()):
         return framed
+    # Where all pages are copies of each other, nothing tells constants apart.
+    mass = {path: chars for path, chars in mass.items() if path in differs} or mass
     region: list[str] = []
     while True:
         below: dict[str, int] = {}
@@ -272,8 +289,8 @@ def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     for batch in batches:
         for host, page in zip(batch.column(0).to_pylist(), batch.column(1)):
-            nodes = [[path, len(text), False] for path, text in blocks(page.as_py() or "")]
-            template = template_of(path for path, _, _ in nodes)
+            nodes = [text_node(path, text) for path, text in blocks(page.as_py() or "")]
+            template = template_of(node[0] for node in nodes)
             stream = fold(nodes)
             key = (host, template, _shape(stream))
             found[key] = [_merge(a, b) for a, b in zip(found[key], stream)] if key in found else stream
@@ -328,7 +345,7 @@ def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for page, content in zip(batch.column(2), batch.column(3).to_pylist()):
             found = list(blocks(page.as_py() or ""))
             # A page without text in the slots of its template is judged by itself.
-            texts.append(_main_text(found, set(content or ())) or _main_text(found, content_slots([[path, len(text), False] for path, text in found])))
+            texts.append(_main_text(found, set(content or ())) or _main_text(found, content_slots([text_node(path, text) for path, text in found])))
         sizes = pa.array([len(t) for t in texts], pa.int64())
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(texts, pa.string()), sizes], ["page_id", "url", "text", "n_chars"])
 

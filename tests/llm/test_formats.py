@@ -68,3 +68,33 @@ def test_main_text_of_pages(spark):
     found = html_extraction.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string"))
     assert {r.page_id: r.text for r in found.collect()} == {1: "One & two a bold text more", 2: "Next only one", 3: "T x y", 4: "", 5: ""}
     assert html_extraction.extract_main_text(found.select("page_id", "url", F.col("text").alias("html")).filter("false")).count() == 0
+
+
+def test_text_that_all_pages_share_is_no_main_text(spark, monkeypatch):
+    def page(i: int) -> str:
+        words = " ".join(f"w{i * k}" for k in range(30))
+        extra = f"<table><tr><td>only {i}</td></tr></table>" if i % 3 == 0 else ""
+        return f"<body><div><h1>Title {i}</h1>{extra}<p>{words}</p><p>more {i}</p><h4>Read our other stories too.</h4></div></body>"
+
+    pages = [(i, "http://c.example/", page(i)) for i in range(8)]
+    found = html_extraction.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    for row in found:
+        assert f"Title {row.page_id} " in row.text and row.text.endswith(f"more {row.page_id}")
+        assert ("only" in row.text) == (row.page_id % 3 == 0)
+    # Constants are found by aligning pages; put one after the other, all their texts would look alike.
+    streams = [[html_extraction.text_node(path, text) for path, text in html_extraction.blocks(html)] for _, _, html in pages]
+    def content() -> set:
+        wrapper = streams[0]
+        for stream in streams[1:]:
+            wrapper = html_extraction.align(wrapper, stream)
+        return html_extraction.content_slots(wrapper)
+
+    assert not any(path.endswith("h4") for path in content())
+    monkeypatch.setattr(html_extraction, "align", lambda wrapper, page: wrapper + page)
+    assert any(path.endswith("h4") for path in content())
+
+
+def test_a_sentence_that_articles_share_stays(spark):
+    pages = [(i, "http://d.example/", f"<article><h1>News</h1><p>{'text ' * i}{i}</p></article>") for i in range(9)]
+    found = html_extraction.extract_main_text(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert all(row.text.startswith("News ") for row in found)

@@ -16,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.llm.expressions import broadcast_if_small
 from spendlens.llm.words import mix, word_hashes, word_starts
-from spendlens.session import ship_package
+from spendlens.session import checkpointed, ship_package
 
 BUCKETS = 1 << 18
-#: The classifier is fitted on at most so many documents of either kind.
+#: The classifier's weights are fitted on at most so many documents of either kind, by default.
 MAX_POSITIVE = 4_000
 MAX_UNLABELLED = 8_000
 FEATURES = 128
@@ -97,10 +98,11 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def _bucket_counts(batches):
-    """Documents with each bucket, positive and unlabelled ones apart."""
-    totals = np.zeros((2, BUCKETS), dtype=np.int64)
+    """Documents with each bucket, positive and unlabelled ones apart; bucket ``BUCKETS`` counts all documents."""
+    totals = np.zeros((2, BUCKETS + 1), dtype=np.int64)
     for batch in batches:
         toxic = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+        totals[:, BUCKETS] += toxic.sum(), (1 - toxic).sum()
         for at in range(0, batch.num_rows, _SLICE):
             owner, buckets, _ = _found(batch.column(1).slice(at, _SLICE))
             seen = np.unique(owner * BUCKETS + buckets)
@@ -109,14 +111,35 @@ def _bucket_counts(batches):
     yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(totals[0, some]), pa.array(totals[1, some])], ["bucket", "p", "u"])
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
-    """Fits the classifier on at most ``MAX_POSITIVE`` confirmed toxic documents and
-    ``MAX_UNLABELLED`` others, chosen by a hash of their ids.
+def choose_features(docs: DataFrame, toxic_ids: DataFrame, features: int = FEATURES) -> list[int]:
+    """The word buckets whose document frequencies speak most for toxic documents.
 
-    Held-out documents (:func:`is_held_out`) take no part.  Of all words and word
-    beginnings, the ``FEATURES`` whose document frequencies differ most between the
-    two are used.  The prior is the toxic share of the labels.  Without toxic or
-    without other documents there is no model.
+    All words and word beginnings of all of ``docs`` are counted, so a word may be rare.
+    """
+    ship_package(docs.sparkSession)
+    flags = broadcast_if_small(toxic_ids.select(F.col("doc_id").alias("_toxic_id")).distinct(), 2_000_000)
+    rows = docs.select("doc_id", "text").join(flags, F.col("doc_id") == F.col("_toxic_id"), "left")
+    found = rows.select(F.col("_toxic_id").isNotNull().cast("int").alias("toxic"), F.col("text").cast("string").alias("text"))
+    counts = found.mapInArrow(_bucket_counts, "bucket long, p long, u long").groupBy("bucket").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
+    counts = checkpointed(counts)  # at most one row per bucket
+    sizes = counts.filter(F.col("bucket") == BUCKETS).first()
+    if sizes is None:
+        return []
+    p, u = (F.col("p") + 0.5) / (sizes["p"] + 1), (F.col("u") + 0.5) / (sizes["u"] + 1)
+    gain = p * F.log(p / u) + (1 - p) * F.log((1 - p) / (1 - u))
+    best = counts.filter((F.col("bucket") < BUCKETS) & (p > u)).orderBy(gain.desc(), "bucket").limit(features)
+    return [r["bucket"] for r in best.collect()]
+
+
+def fit_toxicity(
+    docs: DataFrame, labels: DataFrame, max_positive: int = MAX_POSITIVE, max_unlabelled: int = MAX_UNLABELLED
+) -> ToxicityModel | None:
+    """Fits the classifier's weights on at most ``max_positive`` confirmed toxic documents
+    and ``max_unlabelled`` others, chosen by a hash of their ids.
+
+    Held-out documents (:func:`is_held_out`) take no part.  Its features are chosen by
+    counts over all others (:func:`choose_features`).  The prior is the toxic share of the
+    labels.  Without toxic or without other documents there is no model.
     """
     ship_package(docs.sparkSession)
     usable = ~is_held_out(F.col("doc_id"))
@@ -124,24 +147,21 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel | None:
     prior = known.agg(F.avg("toxic")).first()[0]
     if not prior:
         return None
-    ids = docs.filter(usable & F.col("doc_id").isNotNull()).select("doc_id")
+    learning = docs.filter(usable & F.col("doc_id").isNotNull())
+    ids = learning.select("doc_id")
     drawn = F.xxhash64(F.lit(11), "doc_id")
-    positive = ids.join(known.filter("toxic = 1"), "doc_id", "left_semi").orderBy(drawn, "doc_id").limit(MAX_POSITIVE)
-    others = ids.orderBy(drawn, "doc_id").limit(MAX_UNLABELLED)
+    positive = ids.join(known.filter("toxic = 1"), "doc_id", "left_semi").orderBy(drawn, "doc_id").limit(max_positive)
+    others = ids.orderBy(drawn, "doc_id").limit(max_unlabelled)
     chosen = positive.withColumn("toxic", F.lit(1)).unionByName(others.withColumn("toxic", F.lit(0)))
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("toxic", "text").cache()
     try:
-        sizes = {r["toxic"]: r["count"] for r in sample.groupBy("toxic").count().collect()}
-        if len(sizes) < 2:
+        if sample.select("toxic").distinct().count() < 2:
             return None
-        counts = sample.mapInArrow(_bucket_counts, "bucket long, p long, u long").groupBy("bucket").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
-        p, u = (F.col("p") + 0.5) / (sizes[1] + 1), (F.col("u") + 0.5) / (sizes[0] + 1)
-        gain = p * F.log(p / u) + (1 - p) * F.log((1 - p) / (1 - u))
-        best = counts.filter(p > u).orderBy(gain.desc(), "bucket").limit(FEATURES).collect()
+        best = choose_features(learning, known.filter("toxic = 1"))
         if not best:
             return None
         column_of = np.full(BUCKETS, -1, dtype=np.int16)
-        column_of[[r["bucket"] for r in best]] = np.arange(len(best))
+        column_of[best] = np.arange(len(best))
 
         def values(batches):
             for batch in batches:
@@ -175,7 +195,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``doc_id, held_out, score`` and ``predicted`` (1 from a score of 0.5) of every document.
 
     Every row gets a score, also repeated ones and those without an id; other
-    columns are ignored.
+    columns are ignored.  An empty table gives an empty result.
     """
     scored = docs.select(
         "doc_id",

@@ -226,6 +226,19 @@ def test_personal_data_late_in_long_texts_counts(spark):
     assert personal_data.fit_span_model(docs, max_candidates=1) is None
 
 
+def test_a_rare_toxic_word_can_become_a_feature(spark, no_documents):
+    # Made-up texts: only documents 7 and 13 of the toxic ones hold the word "grumblefex".
+    rows = [(i, f"plain text number {i % 17} " + ("nasty " if i % 10 == 3 else "") + ("grumblefex" if i in (7, 13) else "")) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    toxic = spark.createDataFrame([(i,) for i in range(400) if i % 10 == 3 or i == 7], "doc_id long")
+    _, buckets, _ = toxicity._found(pa.array(["grumblefex"]))
+    assert set(buckets) <= set(toxicity.choose_features(docs, toxic))
+    labels = toxic.withColumn("toxic", F.lit(1))
+    # The weights may be fitted on few documents; the features still come from all.
+    assert zlib.crc32(b"7") % 5 and set(buckets) <= set(np.flatnonzero(toxicity.fit_toxicity(docs, labels, 5, 5).column_of >= 0))
+    assert toxicity.score_documents(no_documents, labels).count() == 0
+
+
 def test_toxicity_on_held_out_labels(spark, data_root, odd_documents):
     folder = os.path.join(data_root, "sf0.1")
     labels = spark.read.parquet(f"{folder}/labels.parquet")

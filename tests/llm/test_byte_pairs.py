@@ -26,17 +26,33 @@ def other(codec):
 def test_random_texts_encode_alike(codec, other):
     draw = random.Random(3)
     alphabet = ["a", "b", "the", "ing", " ", "  ", "\n", "\t", "'s", "é", "日本", "🙂", "7", "#", "<|endoftext|>", " ", "\x1f"]
-    for size in (0, 1, 2, 3, 5, 8, 40, 400):
-        for _ in range(40):
-            text = "".join(draw.choices(alphabet, k=size))
-            ids = codec.encode(text)
-            assert list(ids) == other.encode_ordinary(text)
-            assert codec.decode(ids) == text.encode()
+    texts = ["".join(draw.choices(alphabet, k=size)) for size in (0, 1, 2, 3, 5, 8, 40, 400) for _ in range(40)]
+    for text, ids in zip(texts, codec.encode_all(texts)):
+        assert list(ids) == other.encode_ordinary(text)
+        assert codec.decode(ids) == text.encode()
+
+
+def test_many_pieces_are_taken_in_turns(codec, other, monkeypatch):
+    monkeypatch.setattr(byte_pairs, "_PIECES", 7)
+    monkeypatch.setattr(byte_pairs, "_MAX_KNOWN", 20)
+    monkeypatch.setattr(byte_pairs, "_CHARS", 10)
+    texts = [[" ", "  ", "\n ", "\n\n", " \t"][k % 5].join(f"wörd{i * k}x" for i in range(k)) for k in range(30)]
+    assert [list(ids) for ids in codec.encode_all(texts)] == [other.encode_ordinary(text) for text in texts]
+
+
+def test_pieces_side_by_side_merge_like_single_ones(codec):
+    draw = random.Random(5)
+    for width in (2, 4, 8, 16, 32):
+        pieces = [bytes(draw.choices(b"abcdetnosi \xc3\xa9", k=draw.randint(width // 2 + 1, width))) for _ in range(300)]
+        alone = [byte_pairs.merge_pairs(piece, codec.ranks) for piece in pieces]
+        # A piece that is a token itself is one id; merging may not reach it.
+        both = byte_pairs.merge_side_by_side(pieces, width, codec.rank_of)
+        assert all(a == b for a, b, piece in zip(alone, both, pieces) if piece not in codec.ranks)
 
 
 def test_one_very_long_word(codec, other):
     for text in ("x" * 20_000, "abcab" * 3_000, " " * 5_000):
-        assert list(codec.encode(text)) == other.encode_ordinary(text)
+        assert list(codec.encode_all([text])[0]) == other.encode_ordinary(text)
 
 
 def test_lowest_rank_goes_first_and_leftmost_among_equals():

@@ -97,31 +97,45 @@ def is_held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def _bucket_counts(batches):
-    """Documents with each bucket, positive and unlabelled ones apart; bucket ``BUCKETS`` counts all documents."""
-    totals = np.zeros((2, BUCKETS + 1), dtype=np.int64)
-    for batch in batches:
-        toxic = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
-        totals[:, BUCKETS] += toxic.sum(), (1 - toxic).sum()
-        for at in range(0, batch.num_rows, _SLICE):
-            owner, buckets, _ = _found(batch.column(1).slice(at, _SLICE))
-            seen = np.unique(owner * BUCKETS + buckets)
-            np.add.at(totals, (1 - toxic[at + seen // BUCKETS], seen % BUCKETS), 1)
-    some = np.flatnonzero(totals.sum(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(totals[0, some]), pa.array(totals[1, some])], ["bucket", "p", "u"])
+def _bucket_counts(wanted: np.ndarray):
+    """Counts documents with each of the ``wanted`` buckets, positive and unlabelled ones
+    apart; bucket ``BUCKETS`` counts all documents."""
+    chosen = np.append(np.isin(np.arange(BUCKETS), wanted), True)
+
+    def count(batches):
+        totals = np.zeros((2, BUCKETS + 1), dtype=np.int64)
+        for batch in batches:
+            toxic = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
+            totals[:, BUCKETS] += toxic.sum(), (1 - toxic).sum()
+            for at in range(0, batch.num_rows, _SLICE):
+                owner, buckets, _ = _found(batch.column(1).slice(at, _SLICE))
+                seen = np.unique(owner * BUCKETS + buckets)
+                np.add.at(totals, (1 - toxic[at + seen // BUCKETS], seen % BUCKETS), 1)
+        some = np.flatnonzero(chosen & (totals.sum(axis=0) > 0))
+        yield pa.RecordBatch.from_arrays([pa.array(some), pa.array(totals[0, some]), pa.array(totals[1, some])], ["bucket", "p", "u"])
+
+    return count
 
 
 def choose_features(docs: DataFrame, toxic_ids: DataFrame, features: int = FEATURES) -> list[int]:
     """The word buckets whose document frequencies speak most for toxic documents.
 
-    All words and word beginnings of all of ``docs`` are counted, so a word may be rare.
+    Words and word beginnings are counted in all of ``docs``, so a word may be rare; only
+    those that a single toxic document holds are left out.
     """
     ship_package(docs.sparkSession)
     flags = broadcast_if_small(toxic_ids.select(F.col("doc_id").alias("_toxic_id")).distinct(), 2_000_000)
     rows = docs.select("doc_id", "text").join(flags, F.col("doc_id") == F.col("_toxic_id"), "left")
     found = rows.select(F.col("_toxic_id").isNotNull().cast("int").alias("toxic"), F.col("text").cast("string").alias("text"))
-    counts = found.mapInArrow(_bucket_counts, "bucket long, p long, u long").groupBy("bucket").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
-    counts = checkpointed(counts)  # at most one row per bucket
+
+    def counted(rows: DataFrame, wanted: np.ndarray) -> DataFrame:
+        counts = rows.mapInArrow(_bucket_counts(wanted), "bucket long, p long, u long")
+        return counts.groupBy("bucket").agg(F.sum("p").alias("p"), F.sum("u").alias("u"))
+
+    # Toxic documents are few; what they don't hold needn't be shuffled for the others.
+    held = counted(found.filter("toxic = 1"), np.arange(BUCKETS)).filter(f"p > 1 and bucket < {BUCKETS}")
+    wanted = np.array([r["bucket"] for r in held.select("bucket").collect()], dtype=np.int64)  # at most BUCKETS
+    counts = checkpointed(counted(found, wanted))
     sizes = counts.filter(F.col("bucket") == BUCKETS).first()
     if sizes is None:
         return []

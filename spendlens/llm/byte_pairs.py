@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,7 @@ _SHORT = 32
 _ROWS = 500
 
 
-def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
+def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> tuple[int, ...]:
     """Token ids of one piece.
 
     A part of the piece is known by the position of its first byte.  Its leaf holds
@@ -47,7 +48,7 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     smallest key is the leftmost pair of the lowest rank.
     """
     if piece in ranks:
-        return [ranks[piece]]
+        return (ranks[piece],)
     size = len(piece)
     width = 1 << (size - 1).bit_length()
     rank_of = ranks.get
@@ -87,7 +88,7 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     while at < size:
         ids.append(ranks[piece[at : ends[at]]])
         at = ends[at]
-    return ids
+    return tuple(ids)
 
 
 class PairRanks:
@@ -114,7 +115,7 @@ class PairRanks:
         return np.where(self.pairs[at] == pair, self.ranks[at], -1)
 
 
-def merge_side_by_side(pieces: list[bytes], width: int, rank_of: PairRanks) -> list[list[int]]:
+def merge_side_by_side(pieces: list[bytes], width: int, rank_of: PairRanks) -> list[tuple[int, ...]]:
     """What :func:`merge_pairs` gives for each piece; none has more than ``width`` bytes, a power of two.
 
     Row r of a table with c columns lies at ``r * c`` of a flat array.
@@ -158,7 +159,7 @@ def merge_side_by_side(pieces: list[bytes], width: int, rank_of: PairRanks) -> l
                 tree[row + node] = least
     ids = part[starts].tolist()
     bounds = np.cumsum(starts.reshape(n, wide).sum(axis=1)).tolist()
-    return [ids[a:b] for a, b in zip([0, *bounds], bounds)]
+    return [tuple(ids[a:b]) for a, b in zip([0, *bounds], bounds)]
 
 
 def split_text(text: str) -> Iterator[list[str]]:
@@ -180,9 +181,10 @@ class BytePairCodec:
     def __init__(self, vocabulary: bytes):
         pairs = (line.split() for line in vocabulary.splitlines() if line)
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.tokens = {rank: token for token, rank in self.ranks.items()}
+        self.tokens = np.full(max(self.ranks.values()) + 1, None, dtype=object)
+        self.tokens[list(self.ranks.values())] = list(self.ranks)
         self.rank_of = PairRanks(self.ranks)
-        self.known: dict[str, list[int]] = {}
+        self.known: dict[str, tuple[int, ...]] = {}
 
     def _learn(self, pieces: set[str]) -> None:
         """Makes sure that the ids of all ``pieces`` are known."""
@@ -219,9 +221,10 @@ class BytePairCodec:
         finish()
         return out
 
-    def decode(self, ids: Iterable[int]) -> bytes:
-        """The bytes that the ids stand for."""
-        return b"".join(map(self.tokens.__getitem__, ids))
+    def decode_all(self, ids: np.ndarray, ends: Sequence[int]) -> list[bytes]:
+        """The bytes of consecutive texts, whose ids end at ``ends``."""
+        parts = self.tokens[ids].tolist()
+        return [b"".join(parts[a:b]) for a, b in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=1)
@@ -277,7 +280,8 @@ def decode_ids(encoded: DataFrame, vocabulary: str | None = None) -> DataFrame:
         for whole in batches:
             for at in range(0, whole.num_rows, _ROWS):
                 batch = whole.slice(at, _ROWS)
-                texts = [codec.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column(1)]
+                sizes = pc.fill_null(pc.list_value_length(batch.column(1)), 0).to_numpy()
+                texts = codec.decode_all(batch.column(1).flatten().to_numpy(), np.cumsum(sizes).tolist())
                 yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())], ["doc_id", "ids", "decoded"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id long, ids array<int>, decoded binary")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 import tiktoken
 
@@ -27,9 +28,10 @@ def test_random_texts_encode_alike(codec, other):
     draw = random.Random(3)
     alphabet = ["a", "b", "the", "ing", " ", "  ", "\n", "\t", "'s", "é", "日本", "🙂", "7", "#", "<|endoftext|>", " ", "\x1f"]
     texts = ["".join(draw.choices(alphabet, k=size)) for size in (0, 1, 2, 3, 5, 8, 40, 400) for _ in range(40)]
-    for text, ids in zip(texts, codec.encode_all(texts)):
-        assert list(ids) == other.encode_ordinary(text)
-        assert codec.decode(ids) == text.encode()
+    found = codec.encode_all(texts)
+    assert [list(ids) for ids in found] == [other.encode_ordinary(text) for text in texts]
+    ends = np.cumsum([len(ids) for ids in found]).tolist()
+    assert codec.decode_all(np.concatenate(found), ends) == [text.encode() for text in texts]
 
 
 def test_many_pieces_are_taken_in_turns(codec, other, monkeypatch):
@@ -57,8 +59,8 @@ def test_one_very_long_word(codec, other):
 
 def test_lowest_rank_goes_first_and_leftmost_among_equals():
     ranks = {b"a": 0, b"b": 1, b"aa": 2, b"ab": 3, b"aab": 4}
-    assert byte_pairs.merge_pairs(b"aaab", ranks) == [2, 3]
-    assert byte_pairs.merge_pairs(b"aaa", ranks) == [2, 0]
+    assert byte_pairs.merge_pairs(b"aaab", ranks) == (2, 3)
+    assert byte_pairs.merge_pairs(b"aaa", ranks) == (2, 0)
 
 
 def test_table_of_texts(odd_documents, no_documents, other):

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,7 +65,7 @@ def read_applications_csv(spark: SparkSession, path: str) -> DataFrame:
     alike = headers.groupBy("header").agg(F.collect_list("file").alias("files")).collect()
     out = spark.createDataFrame([], APPLICATION_SCHEMA)
     for group in alike:
-        raw = spark.read.option("header", True).csv(group.files)
+        raw = spark.read.option("header", True).csv([unquote(f) for f in group.files])  # as file names are URL-encoded
         names = raw.columns
         missing = {"app_id", "product"} - set(names)
         if missing:

@@ -106,3 +106,10 @@ def test_application_files_are_read_by_their_own_headers(spark, tmp_path):
     (tmp_path / "d.csv").write_text("app_id,flag\n5,1\n")
     with pytest.raises(ValueError, match="product"):
         read_applications_csv(spark, str(tmp_path))
+
+
+def test_application_files_in_a_folder_with_spaces(spark, tmp_path):
+    folder = tmp_path / "my apps 100%"
+    folder.mkdir()
+    (folder / "list 1.csv").write_text("app_id,product,flag\n7,2,1\n")
+    assert [tuple(r) for r in read_applications_csv(spark, str(folder)).collect()] == [(7, 2, 1)]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions.columns import missing_as_null
 from spendlens.operators import approx, drift, features, models, quality, recurrent, reports, scores, sequences
-from spendlens.plans import feature_reports, feature_table, ingest, scoring
+from spendlens.plans import delivery_scores, explanations, feature_reports, feature_table, ingest, scoring
 from spendlens.schema import BOOSTED_MODELS, RECURRENT_MODELS
 from spendlens.session import checkpointed, work_dir
 from spendlens.sources.published import PublishedScores
@@ -367,6 +367,19 @@ def score_supplied_boosted_models(spark: SparkSession, folder: str, out: str | N
     return scoring.publish_and_read(spark, scored, out or work_dir(spark, "supplied-boosted-scores"), "flag")
 
 
+def explain_boosted_scores(spark: SparkSession, folder: str, reasons: int = 5) -> DataFrame:
+    """The features that raise each application's boosted scores most, against a typical applicant."""
+    tables = [read_table(spark, folder, t) for t in ("transactions", "applications", "feature_lists", "boosted_trees")]
+    return explanations.explain_boosted_scores(*tables, reasons)
+
+
+def score_by_delivery(spark: SparkSession, folder: str, store: str | None = None, at_once: int = 12) -> DataFrame:
+    """Scores of every application after each delivery that touched it, kept in ``store``;
+    only deliveries that are not in there yet are scored."""
+    tables = [read_table(spark, folder, t) for t in ("transactions", "transaction_deliveries", "applications", "feature_lists", "boosted_trees")]
+    return delivery_scores.update_delivery_scores(spark, *tables, store or work_dir(spark, "delivery-scores"), at_once)
+
+
 def score_drift_by_delivery(spark: SparkSession, folder: str) -> DataFrame:
     """Mean and deciles of each model's scores per delivery, and whether they drifted."""
     return drift.score_drift_by_delivery(read_table(spark, folder, "score_deliveries"))

@@ -196,6 +196,18 @@ def _blocked(members: DataFrame) -> DataFrame:
     return sized.select("doc_id", "key", block.alias("block"), F.explode(meets).alias("group"))
 
 
+def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """Adds what ``classes`` has for each row's set.
+
+    A text may be copied over a third of all rows, so the rows of a class are dealt out
+    in shares, and each share gets a row of its own to join.
+    """
+    shares = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = rows.withColumn("share", F.pmod(F.xxhash64(F.lit(5), "doc_id"), F.lit(shares)))
+    places = dealt.select("set_a", "set_b", "share").distinct().join(classes, ["set_a", "set_b"])
+    return dealt.join(places, ["set_a", "set_b", "share"], "left").drop("share")
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """Groups of documents linked by similar texts.
 
@@ -224,11 +236,11 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         )
     )
     linkable = signed.filter("n_shingles > 0 and doc_id is not null")
-    classes = linkable.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("first_id"))
-    firsts = classes.select(F.col("first_id").alias("doc_id"), "set_a", "set_b")
-    members = linkable.join(firsts, ["doc_id", "set_a", "set_b"], "left_semi").select(
-        "doc_id", F.explode("first_halves").alias("key")
-    )
+    sets_of = ["set_a", "set_b"]
+    classes = linkable.groupBy(*sets_of).agg(F.min("doc_id").alias("first_id"))
+    # Equal sets have equal half keys, so those of any row stand for the class.
+    firsts = linkable.groupBy(*sets_of).agg(F.min("doc_id").alias("doc_id"), F.first("first_halves").alias("halves"))
+    members = firsts.select("doc_id", F.explode("halves").alias("key"))
     meetings = checkpointed(_blocked(members))
     met = meetings.select("doc_id").distinct()
     shingles = checkpointed(texts.join(met, "doc_id", "left_semi").mapInArrow(_set_rows, "doc_id long, shingles binary, sketch binary"))
@@ -247,11 +259,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     divided = placed.groupBy("group").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     links = near.toDF("u", "v").unionByName(confirmed(placed.join(divided.select("group"), "group", "left_semi")))
     # Versions of one document may lie in several classes.
-    versions = linkable.join(classes, ["set_a", "set_b"]).select(F.col("doc_id").alias("u"), F.col("first_id").alias("v"))
-    repeated = linkable.groupBy("doc_id").count().filter("count > 1").select(F.col("doc_id").alias("u"))
-    found = connected_components(links.unionByName(versions.join(repeated, "u", "left_semi")))
+    repeated = linkable.groupBy("doc_id").count().filter("count > 1").select("doc_id")
+    versions = _with_class(linkable.select("doc_id", *sets_of).join(repeated, "doc_id", "left_semi"), classes)
+    found = connected_components(links.unionByName(versions.select(F.col("doc_id").alias("u"), F.col("first_id").alias("v"))))
 
-    grouped = signed.join(classes, ["set_a", "set_b"], "left").join(found, F.col("first_id") == F.col("node"), "left")
+    placed_classes = classes.join(found, F.col("first_id") == F.col("node"), "left").select(*sets_of, "first_id", "component")
+    # Texts without words all have the same, empty set, but no class.
+    grouped = _with_class(signed.select("doc_id", "n_shingles", *sets_of), placed_classes)
     component = F.when(F.col("doc_id").isNull(), None).otherwise(F.coalesce("component", "first_id", "doc_id"))
     return grouped.select(
         "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import gc
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.session import checkpointed
@@ -21,6 +23,13 @@ def _digest(edges: DataFrame) -> tuple:
     return edges.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
 
 
+def _free_finished_shuffles(spark: SparkSession) -> None:
+    """Spark deletes shuffle files once both Python and the JVM have let go of their
+    plans.  After a checkpoint nothing needs them, but they would stay for many rounds."""
+    gc.collect()
+    spark.sparkContext._jvm.System.gc()
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node, component`` for every node of ``edges`` (``u, v``), the smallest node reachable.
 
@@ -32,6 +41,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     stars = checkpointed(edges.select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).filter("u <> v").distinct())
     state = _digest(stars)
     while True:
+        _free_finished_shuffles(edges.sparkSession)
         both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
         large = _with_least(both).withColumn("m", F.least("u", "least")).filter("v > u")
         flatter = _links(large, "v").distinct()

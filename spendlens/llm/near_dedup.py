@@ -260,7 +260,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     links = near.toDF("u", "v").unionByName(confirmed(placed.join(divided.select("group"), "group", "left_semi")))
     # Versions of one document may lie in several classes.
     repeated = linkable.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    versions = _with_class(linkable.select("doc_id", *sets_of).join(repeated, "doc_id", "left_semi"), classes)
+    versions = linkable.select("doc_id", *sets_of).join(repeated, "doc_id", "left_semi").join(classes, sets_of)
     found = connected_components(links.unionByName(versions.select(F.col("doc_id").alias("u"), F.col("first_id").alias("v"))))
 
     placed_classes = classes.join(found, F.col("first_id") == F.col("node"), "left").select(*sets_of, "first_id", "component")

@@ -9,6 +9,7 @@ import pytest
 
 from spendlens import jobs
 from spendlens.operators import models, scores
+from spendlens.operators.drift import with_delivery
 from spendlens.plans.feature_table import feature_columns
 from spendlens.sources.tables import read_applications_csv, read_table
 
@@ -30,6 +31,14 @@ def test_matches_sql(spark, request, which, name, keys):
     assert_same(getattr(jobs, name.split("/")[1])(spark, folder), duck(folder, sql_text(f"{name}.sql")), keys=keys)
 
 
+def test_deliveries_of_transactions_are_not_broadcast(spark):
+    transactions = spark.createDataFrame([(1, 1, 5), (1, 2, 6), (2, 1, 7)], "app_id long, transaction_number long, mcc int")
+    deliveries = spark.createDataFrame([(1, 1, 3), (2, 1, 4)], "app_id long, transaction_number long, delivery_id long")
+    joined = with_delivery(transactions, deliveries)
+    assert sorted((r.app_id, r.mcc, r.delivery_id) for r in joined.collect()) == [(1, 5, 3), (2, 7, 4)]
+    assert "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_calibration_pools_what_falls(spark):
     scored = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 3.0), (4, 4.0), (5, 0.5), (6, 3.9), (7, None), (8, 9.0)], "app_id long, flag double")
     labels = spark.createDataFrame([(1, 0), (2, 1), (3, 0), (4, 1), (7, 1)], "app_id long, flag int")

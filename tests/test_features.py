@@ -1,9 +1,14 @@
 from __future__ import annotations
 
+import re
+
+import pandas
 import pytest
 
 from spendlens import jobs
 from spendlens.operators import features
+from spendlens.plans.feature_table import FIXED_NAMES, feature_columns
+from spendlens.schema import SEQUENCE_CHANNELS
 
 from .oracle import assert_same, duck, sql_text
 
@@ -113,3 +118,24 @@ def test_model_input_table_marks_categorical(spark, small):
     meta = {f.name: f.metadata.get("categorical") for f in table.schema.fields}
     assert meta["product"] is True and meta["amnt_count"] is False
     assert table.count() > 0
+
+
+def _made_up(spark):
+    """Made-up transactions: application k has about 2^k rows, some values are missing."""
+    codes = {c: f"if(hash(id, {i}) % 9 = 0, NULL, pmod(hash(id, {i}), 12))" for i, c in enumerate(SEQUENCE_CHANNELS[:15])}
+    dense = {"amnt": "if(id % 11 = 0, double('NaN'), pmod(hash(id), 50) / 100D)", "days_before": "pmod(hash(id, 1), 90)", "hour_diff": "nullif(pmod(hash(id, 2), 40), 3)"}
+    columns = [f"cast({e} as {'double' if c == 'amnt' else 'int'}) as {c}" for c, e in (codes | dense).items()]
+    return spark.range(1, 1000).selectExpr("cast(floor(log2(id)) as long) as app_id", "id as transaction_number", *columns)
+
+
+def test_long_histories_give_the_same_features(spark):
+    names = [*FIXED_NAMES, "mean_city_11", "count_hour_10", "count_mcc_-5"]
+    tables = [feature_columns(_made_up(spark), names, longest=n).toPandas().astype(float).set_index("app_id").sort_index() for n in (60, 10**6)]
+    assert len(tables[0]) == 10 and tables[0]["count_hour_10"].sum() > 0
+    pandas.testing.assert_frame_equal(*tables, rtol=1e-9)
+
+
+def test_histograms_are_not_shuffled(spark):
+    table = feature_columns(_made_up(spark), ["city_most_pop", "hour_nunique", "amnt_median", "mean_city_11"])
+    plan = table._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(app_id" in plan and not re.search(r"hashpartitioning\(app_id#\w+, (feature|value)", plan)

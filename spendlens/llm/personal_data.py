@@ -22,17 +22,17 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendlens.session import ship_package
+from spendlens.session import checkpointed, ship_package
 
 KINDS = ("email", "ip", "card", "phone")
-#: The trees are fitted on candidates of at most so many documents.
-MAX_DOCUMENTS = 10_000
-#: And on at most so many of these candidates.
-MAX_CANDIDATES = 20_000
 PRECISION = 0.98
+_STEPS = 1000  # the threshold is a multiple of one over this
 _CONTEXT = 24
 
 Span = tuple[int, int, int]  # start, number of the kind, end
@@ -194,38 +194,27 @@ class BoostedTrees:
         return out
 
 
-def _best_cut(rows: np.ndarray, slope: np.ndarray, bend: np.ndarray, cuts: list[np.ndarray]) -> tuple[int, float]:
-    """The condition that lowers the loss most, by its gain over no condition."""
-    best, choice = 0.0, (0, np.inf)
-    whole = slope.sum() ** 2 / (bend.sum() + 1)
-    for column, points in enumerate(cuts):
-        right = rows[:, column, None] > points
-        s, b = slope @ right, bend @ right
-        gain = s**2 / (b + 1) + (slope.sum() - s) ** 2 / (bend.sum() - b + 1) - whole
-        if len(points) and gain.max() > best + 1e-9:
-            best, choice = gain.max(), (column, points[gain.argmax()])
-    return choice
-
-
-def fit_trees(rows: np.ndarray, truth: np.ndarray, trees: int = 40, rate: float = 0.3) -> BoostedTrees:
-    """Gradient boosting of the logistic loss with Newton leaves."""
-    cuts = [np.unique(np.quantile(rows[:, c], np.linspace(0.02, 0.98, 25))) for c in range(rows.shape[1])]
-    share = (truth.sum() + 1) / (len(truth) + 2)
-    model = BoostedTrees(float(np.log(share / (1 - share))), [])
-    logit = np.full(len(rows), model.start)
-    for _ in range(trees):
-        chance = 1 / (1 + np.exp(-logit))
-        slope, bend = truth - chance, chance * (1 - chance)
-        top = _best_cut(rows, slope, bend, cuts)
-        right = rows[:, top[0]] > top[1]
-        below = [_best_cut(rows[side], slope[side], bend[side], cuts) for side in (~right, right)]
-        columns = np.array([top[0], below[0][0], below[1][0]])
-        points = np.array([top[1], below[0][1], below[1][1]])
-        leaf = 2 * right + np.where(right, rows[:, columns[2]] > points[2], rows[:, columns[1]] > points[1])
-        leaves = rate * np.bincount(leaf, slope, 4) / (np.bincount(leaf, bend, 4) + 1)
-        model.trees.append((columns, points, leaves))
-        logit = logit + leaves[leaf]
-    return model
+def fit_trees(examples: DataFrame, trees: int = 40, rate: float = 0.3) -> BoostedTrees:
+    """Gradient boosting of the logistic loss on all rows of ``examples``: ``truth``,
+    the numbers ``x`` and the weight ``n``."""
+    rows = examples.select(F.col("truth").cast("double").alias("label"), array_to_vector("x").alias("features"), F.col("n").cast("double").alias("n"))
+    model = GBTClassifier(weightCol="n", maxIter=trees, maxDepth=2, stepSize=rate, seed=13).fit(rows)
+    # The classifier's sum of trees is half the logit.
+    return BoostedTrees(0.0, [_two_levels(tree, 2 * weight) for tree, weight in zip(model.trees, model.treeWeights)])
+
+
+def _two_levels(tree: DecisionTreeRegressionModel, weight: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A fitted tree with three conditions and four leaves; where it has fewer, none passes the condition."""
+    def parts(node):
+        if node.subtreeDepth() == 0:
+            return 0, np.inf, node, node
+        return node.split().featureIndex(), node.split().threshold(), node.leftChild(), node.rightChild()
+
+    top = parts(tree._call_java("rootNode"))
+    left, right = parts(top[2]), parts(top[3])
+    conditions = (top, left, right)
+    leaves = [leaf.prediction() * weight for leaf in (*left[2:], *right[2:])]
+    return np.array([c[0] for c in conditions]), np.array([c[1] for c in conditions]), np.array(leaves)
 
 
 class Taken:
@@ -268,34 +257,27 @@ class SpanModel:
         return kept
 
 
-def calibrated_threshold(logits: np.ndarray, truth: np.ndarray, precision: float = PRECISION) -> float:
-    """The lowest threshold from which on candidates have the wanted precision; infinite if none has."""
-    order = np.argsort(-logits, kind="stable")
-    right = np.cumsum(truth[order]) / np.arange(1, len(order) + 1)
-    last = np.append(np.diff(logits[order]) != 0, True)  # equal candidates go together
-    good = np.flatnonzero((right >= precision) & last)
+def calibrated_threshold(logits: np.ndarray, right: np.ndarray, total: np.ndarray, precision: float = PRECISION) -> float:
+    """The lowest threshold from which on candidates have the wanted precision; infinite if none has.
+
+    ``logits`` are distinct, with the number of candidates and how many of them are right.
+    """
+    order = np.argsort(-logits)
+    good = np.flatnonzero(np.cumsum(right[order]) >= precision * np.cumsum(total[order]))
     return float(logits[order][good[-1]]) if len(good) else float("inf")
 
 
-def fit_span_model(
-    docs: DataFrame, max_documents: int = MAX_DOCUMENTS, max_candidates: int = MAX_CANDIDATES
-) -> SpanModel | None:
-    """Fits trees and threshold on the candidates of at most ``max_documents``, chosen by
-    a hash of their ids among those that may hold any; one in four of these documents
-    serves for the threshold.
+def fit_span_model(docs: DataFrame) -> SpanModel | None:
+    """Fits trees and threshold on the candidates of all documents with an id; one in
+    four documents serves for the threshold.
 
-    If these documents have more than ``max_candidates``, a hash of document and place
-    draws so many from all of them.
+    Candidates that look alike are counted, and the trees are fitted on the counts.
     """
     ship_package(docs.sparkSession)
-    drawn = F.xxhash64(F.lit(13), "doc_id")
-    likely = docs.filter(F.col("doc_id").isNotNull() & F.col("text").rlike("[@+]|[0-9]{4}"))
-    chosen = likely.select("doc_id").distinct().orderBy(drawn, "doc_id").limit(max_documents)
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            drawn, apart, truth, rows = [], [], [], []
+            apart, truth, rows = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = candidates(text or "")
                 strict = strict_spans(text) if found else []
@@ -306,25 +288,33 @@ def fit_span_model(
                 wrong = [c for c in found if not taken.overlaps(c) and fails_check(text, c)]
                 for source, spans, label in ((wide, right, True), (text, wrong, False)):
                     for span in spans:
-                        drawn.append(hashlib.md5(f"{doc} {span} {label}".encode()).hexdigest())
                         apart.append(doc % 4 == 0)
                         truth.append(label)
                         rows.append([float(x) for x in describe(source, span)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(drawn, pa.string()), pa.array(apart, pa.bool_()), pa.array(truth, pa.bool_()), pa.array(rows, pa.list_(pa.float64()))],
-                ["drawn", "apart", "truth", "x"],
+                [pa.array(apart, pa.bool_()), pa.array(truth, pa.bool_()), pa.array(rows, pa.list_(pa.float64()))], ["apart", "truth", "x"]
             )
 
-    found = sample.mapInArrow(examples, "drawn string, apart boolean, truth boolean, x array<double>")
-    found = found.orderBy("drawn", "x").limit(max_candidates).collect()
-    found = sorted((r["apart"], r["truth"], r["x"]) for r in found)
-    apart = np.array([f[0] for f in found], dtype=bool)
-    truth = np.array([f[1] for f in found], dtype=float)
-    if any(len(set(truth[part])) < 2 for part in (apart, ~apart)):
+    texts = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    found = texts.mapInArrow(examples, "apart boolean, truth boolean, x array<double>")
+    # Sorted, so that the same documents always give the same trees.
+    found = checkpointed(found.groupBy("apart", "truth", "x").agg(F.count("*").alias("n")).sortWithinPartitions("apart", "truth", "x"))
+    if found.select("apart", "truth").distinct().count() < 4:
         return None  # both parts need examples of either kind
-    rows = np.array([f[2] for f in found])
-    trees = fit_trees(rows[~apart], truth[~apart])
-    return SpanModel(trees, calibrated_threshold(trees.logit(rows[apart]), truth[apart]))
+    trees = fit_trees(found.filter("not apart"))
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                logits = trees.logit(np.array(batch.column(0).to_pylist()))
+                steps = pa.array(np.floor(logits * _STEPS).astype(np.int64))
+                yield pa.RecordBatch.from_arrays([steps, batch.column(1), batch.column(2)], ["step", "truth", "n"])
+
+    judged = found.filter("apart").select("x", "truth", "n").mapInArrow(judge, "step long, truth boolean, n long")
+    # As many rows as there are steps between the extreme logits, at most.
+    counts = judged.groupBy("step").agg(F.sum(F.when(F.col("truth"), F.col("n")).otherwise(0)).alias("right"), F.sum("n").alias("total")).collect()
+    steps, right, total = np.array(counts, dtype=float).T
+    return SpanModel(trees, calibrated_threshold(steps / _STEPS, right, total))
 
 
 def _written(spans: list[Span]) -> str:

@@ -223,7 +223,14 @@ def test_personal_data_late_in_long_texts_counts(spark):
     docs = spark.createDataFrame([(i, text) for i in range(8)], "doc_id long, text string")
     model = personal_data.fit_span_model(docs)
     assert model is not None and model.trees.trees
-    assert personal_data.fit_span_model(docs, max_candidates=1) is None
+    assert personal_data.fit_span_model(docs.filter("doc_id = 1")) is None
+
+
+def test_the_only_phone_numbers_among_many_documents_count(spark):
+    # Made-up numbers; those of 16 digits have a wrong check digit.
+    text = F.when(F.col("id").isin(4, 5), "call +1 (555) 010-7788").otherwise("number 4111111111111112")
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    assert personal_data.fit_span_model(docs) is not None
 
 
 def test_a_rare_toxic_word_can_become_a_feature(spark, no_documents):

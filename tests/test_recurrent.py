@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -125,3 +126,14 @@ def test_score_job_writes_one_csv_per_model(spark, small):
     n_prepared = jobs._prepared(spark, small).count()
     assert out.count() == 3 * n_prepared
     assert sequences.PREPARED_COLUMNS[0] == "app_id"
+
+
+def test_workers_get_one_block_at_a_time(spark):
+    steps = F.array_repeat(F.array_repeat(F.lit(1), 4), len(SEQUENCE_CHANNELS))
+    rows = spark.range(3000).select(F.col("id").alias("app_id"), F.lit(1).alias("product"), F.lit(4).alias("bucket_len"), steps.alias("sequences"))
+
+    def size(block: pa.Table) -> pa.Table:
+        return pa.table({"n": [block.num_rows]})
+
+    sizes = [r.n for r in recurrent.in_blocks(rows.coalesce(1), 50).applyInArrow(size, "n long").collect()]
+    assert sum(sizes) == 3000 and max(sizes) < 100

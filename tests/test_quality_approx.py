@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens import jobs
+from spendlens.operators import approx
 from spendlens.plans import ingest
 from spendlens.sources import parts
 
@@ -169,3 +170,8 @@ def test_score_files_plain_and_folders(spark, tmp_path):
         for r in score_files.read_score_files(spark, [str(tmp_path / "nn_mod1.csv"), str(tmp_path / "sol_9.csv"), str(tmp_path / "written")]).collect()
     )
     assert got == [(1, "nn_mod1", 0.5), (2, "nn_mod1", None), (3, "sol_9", 0.25), (4, "sol_10", 0.75)]
+
+
+def test_few_distinct_values_are_counted_exactly(spark):
+    rows = spark.range(30_000).select((F.col("id") % 200).alias("app_id"), (F.col("id") / 200).cast("int").alias("mcc"))
+    assert {r.mcc_nunique for r in approx.approx_distinct_categories(rows, features=["mcc"]).collect()} == {150}

@@ -1,8 +1,8 @@
 """Validation of delivered transactions and applications, and delivery reports.
 
-Rows collapse to distinct rows with their copy count first (an aggregation
-hashed on every column, so a hot application spreads over all reducers); rules
-and conflicts are decided on distinct rows, and counts of copies carry through.
+Rows collapse to distinct rows with their copy count first; rules and conflicts
+are decided on distinct rows, and counts of copies carry through.  Rows move by
+application and transaction number, so a hot application spreads over all reducers.
 """
 
 from __future__ import annotations
@@ -50,6 +50,12 @@ def check_transactions(transactions: DataFrame, cardinality: dict[str, int]) ->
     return distinct.withColumn("reasons", F.array_compact(F.concat(row_reasons(cardinality), F.array(conflict))))
 
 
+def check_deliveries(transactions: DataFrame, cardinality: dict[str, int]) -> DataFrame:
+    """:func:`check_transactions` for whole tables: rows are brought together by key once,
+    after which neither repeats nor conflicts move them again."""
+    return check_transactions(transactions.repartition(KEY, ORDER), cardinality)
+
+
 def clean_rows(checked: DataFrame) -> DataFrame:
     return checked.filter(F.size("reasons") == 0).select(*TRANSACTION_COLUMNS)
 
@@ -107,7 +113,7 @@ def unique_applications(checked: DataFrame) -> DataFrame:
 def transaction_quality_report(transactions: DataFrame, cardinality: dict[str, int], applications: DataFrame) -> DataFrame:
     """Per application: rows, repeats, conflicting transaction numbers, NULL cells,
     NaN amounts, rows that ingest would quarantine, missing numbers and listing."""
-    checked = check_transactions(transactions, cardinality)
+    checked = check_deliveries(transactions, cardinality)
     null_cells = sum((F.when(F.col(c).isNull(), 1).otherwise(0) for c in SEQUENCE_CHANNELS), F.lit(0))
     per_key = checked.groupBy(KEY, ORDER).agg(
         F.sum("copies").alias("rows"),

@@ -30,7 +30,7 @@ def ingest_transactions(spark: SparkSession, paths: list[str], embedding_sizes:
     their reasons to ``{out}/status=quarantine``, and the numbers of rows read, removed
     and quarantined to ``{out}/_report``."""
     tx = read_files(spark, paths, TRANSACTION_SCHEMA, "transactions")
-    checked = quality.check_transactions(tx, quality.collect_cardinalities(embedding_sizes))
+    checked = quality.check_deliveries(tx, quality.collect_cardinalities(embedding_sizes))
     status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
     checked.withColumn("reason", F.array_join("reasons", "; ")).withColumn("status", status).drop("reasons").write.mode(
         "overwrite"

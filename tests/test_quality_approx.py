@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendlens import jobs
-from spendlens.operators import approx
+from spendlens.operators import approx, quality
 from spendlens.plans import ingest
 from spendlens.sources import parts
 
@@ -175,3 +175,9 @@ def test_score_files_plain_and_folders(spark, tmp_path):
 def test_few_distinct_values_are_counted_exactly(spark):
     rows = spark.range(30_000).select((F.col("id") % 200).alias("app_id"), (F.col("id") / 200).cast("int").alias("mcc"))
     assert {r.mcc_nunique for r in approx.approx_distinct_categories(rows, features=["mcc"]).collect()} == {150}
+
+
+def test_validation_moves_rows_once(spark, small):
+    sizes = quality.collect_cardinalities(spark.read.parquet(f"{small}/embedding_sizes.parquet"))
+    checked = quality.check_deliveries(spark.read.parquet(f"{small}/transactions.parquet"), sizes)
+    assert checked._jdf.queryExecution().executedPlan().toString().count("Exchange ") == 1

@@ -3,7 +3,7 @@
 Strict patterns with checks (:func:`strict_spans`) are always reported.  Wider
 patterns propose further candidates, such as addresses spelled out or phone
 numbers without a country code.  Boosted trees judge these by format and context,
-and a threshold calibrated on documents kept apart decides which are added.
+and a threshold calibrated on documents they were not fitted on decides which are added.
 
 The trees learn from the strict patterns: checked spans rewritten in a wider format
 (:func:`in_wide_form`) are positive examples and candidates that fail a check
@@ -14,9 +14,11 @@ nothing tells what they are.  Nothing in the features repeats the check itself.
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 from bisect import bisect_left
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import accumulate
 
@@ -197,8 +199,10 @@ class BoostedTrees:
 def fit_trees(examples: DataFrame, trees: int = 40, rate: float = 0.3) -> BoostedTrees:
     """Gradient boosting of the logistic loss on all rows of ``examples``: ``truth``,
     the numbers ``x`` and the weight ``n``."""
+    # MLlib looks for conditions in as many rows as the square of the bins, or 10,000.
+    bins = max(32, math.isqrt(examples.count()) + 1)
     rows = examples.select(F.col("truth").cast("double").alias("label"), array_to_vector("x").alias("features"), F.col("n").cast("double").alias("n"))
-    model = GBTClassifier(weightCol="n", maxIter=trees, maxDepth=2, stepSize=rate, seed=13).fit(rows)
+    model = GBTClassifier(weightCol="n", maxIter=trees, maxDepth=2, maxBins=bins, stepSize=rate, seed=13).fit(rows)
     # The classifier's sum of trees is half the logit.
     return BoostedTrees(0.0, [_two_levels(tree, 2 * weight) for tree, weight in zip(model.trees, model.treeWeights)])
 
@@ -268,16 +272,16 @@ def calibrated_threshold(logits: np.ndarray, right: np.ndarray, total: np.ndarra
 
 
 def fit_span_model(docs: DataFrame) -> SpanModel | None:
-    """Fits trees and threshold on the candidates of all documents with an id; one in
-    four documents serves for the threshold.
+    """Fits both trees and threshold on the candidates of all documents with an id.
 
-    Candidates that look alike are counted, and the trees are fitted on the counts.
+    For the threshold, either half of the documents is judged by trees fitted on the
+    other half.  Candidates that look alike are counted, and the trees are fitted on the counts.
     """
     ship_package(docs.sparkSession)
 
     def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            apart, truth, rows = [], [], []
+            odd, truth, rows = [], [], []
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 found = candidates(text or "")
                 strict = strict_spans(text) if found else []
@@ -288,31 +292,36 @@ def fit_span_model(docs: DataFrame) -> SpanModel | None:
                 wrong = [c for c in found if not taken.overlaps(c) and fails_check(text, c)]
                 for source, spans, label in ((wide, right, True), (text, wrong, False)):
                     for span in spans:
-                        apart.append(doc % 4 == 0)
+                        odd.append(doc.bit_count() % 2 == 1)  # halves the usual runs of ids, also even ones
                         truth.append(label)
                         rows.append([float(x) for x in describe(source, span)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(apart, pa.bool_()), pa.array(truth, pa.bool_()), pa.array(rows, pa.list_(pa.float64()))], ["apart", "truth", "x"]
+                [pa.array(odd, pa.bool_()), pa.array(truth, pa.bool_()), pa.array(rows, pa.list_(pa.float64()))], ["odd", "truth", "x"]
             )
 
     texts = docs.filter(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    found = texts.mapInArrow(examples, "apart boolean, truth boolean, x array<double>")
+    found = texts.mapInArrow(examples, "odd boolean, truth boolean, x array<double>")
     # Sorted, so that the same documents always give the same trees.
-    found = checkpointed(found.groupBy("apart", "truth", "x").agg(F.count("*").alias("n")).sortWithinPartitions("apart", "truth", "x"))
-    if found.select("apart", "truth").distinct().count() < 4:
-        return None  # both parts need examples of either kind
-    trees = fit_trees(found.filter("not apart"))
-
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                logits = trees.logit(np.array(batch.column(0).to_pylist()))
-                steps = pa.array(np.floor(logits * _STEPS).astype(np.int64))
-                yield pa.RecordBatch.from_arrays([steps, batch.column(1), batch.column(2)], ["step", "truth", "n"])
-
-    judged = found.filter("apart").select("x", "truth", "n").mapInArrow(judge, "step long, truth boolean, n long")
+    found = checkpointed(found.groupBy("odd", "truth", "x").agg(F.count("*").alias("n")).sortWithinPartitions("odd", "truth", "x"))
+    if found.select("odd", "truth").distinct().count() < 4:
+        return None  # both halves need examples of either kind
+
+    def judged(rows: DataFrame, trees: BoostedTrees) -> DataFrame:
+        def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                if batch.num_rows:
+                    logits = trees.logit(np.array(batch.column(0).to_pylist()))
+                    steps = pa.array(np.floor(logits * _STEPS).astype(np.int64))
+                    yield pa.RecordBatch.from_arrays([steps, batch.column(1), batch.column(2)], ["step", "truth", "n"])
+
+        return rows.select("x", "truth", "n").mapInArrow(judge, "step long, truth boolean, n long")
+
+    odd, even = found.filter("odd"), found.filter("not odd")
+    with ThreadPoolExecutor(3) as pool:  # many small jobs, which overlap
+        trees, of_odd, of_even = pool.map(fit_trees, (found, odd, even))
+    both = judged(odd, of_even).unionByName(judged(even, of_odd))
     # As many rows as there are steps between the extreme logits, at most.
-    counts = judged.groupBy("step").agg(F.sum(F.when(F.col("truth"), F.col("n")).otherwise(0)).alias("right"), F.sum("n").alias("total")).collect()
+    counts = both.groupBy("step").agg(F.sum(F.when(F.col("truth"), F.col("n")).otherwise(0)).alias("right"), F.sum("n").alias("total")).collect()
     steps, right, total = np.array(counts, dtype=float).T
     return SpanModel(trees, calibrated_threshold(steps / _STEPS, right, total))
 

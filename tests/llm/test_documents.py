@@ -217,6 +217,14 @@ def test_personal_data_in_wide_formats(spark, data_root):
     assert [text[a:b] for a, _, b in sorted(model.added(text, []))] == ["jane.roe (at) mail (dot) example (dot) org", "(555) 010-7788"]
 
 
+def test_personal_data_threshold_comes_from_all_documents(spark):
+    # Made-up addresses and numbers; no document has an id that four divides.
+    text = "write to anna@example.org or call +49 30 1234567, order 300.400.500.600"
+    rows = [(i, text) for i in range(1, 40) if i % 4]
+    model = personal_data.fit_span_model(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert model is not None and np.isfinite(model.threshold)
+
+
 def test_personal_data_late_in_long_texts_counts(spark):
     # Made-up numbers; those of 16 digits have a wrong check digit.
     text = "number 4111111111111112 " * 60 + "call +1 (555) 010-7788"

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import features, scores
 from spendlens.plans import incremental
+from spendlens.schema import CODED_CHANNELS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from spendlens.sources.versioned import VersionedTable
 from spendlens.streaming import jobs as streams
 
@@ -98,3 +99,21 @@ def test_stream_blend_equals_batch_blend(spark, small, tmp_path):
         ms.filter(part == i).coalesce(1).write.mode("append").parquet(source)
     streams.stream_rank_blend(spark, source, store, ckpt, available_now=True).awaitTermination()
     _close_tables(streams.published(spark, store, "blend"), scores.rank_blend(ms).select("app_id", "flag"))
+
+
+def test_batches_of_new_keys_are_appended_and_late_conflicts_withdrawn(spark, tmp_path):
+    source, root = str(tmp_path / "in"), str(tmp_path / "store")
+    sizes = dict.fromkeys(CODED_CHANNELS, 10)
+
+    def arrive(*rows):  # made-up rows: application, transaction number and hour
+        given = spark.createDataFrame(rows, "app_id long, transaction_number long, hour int")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in TRANSACTION_SCHEMA if f.name not in given.columns]
+        given.select("*", *missing).select(*TRANSACTION_COLUMNS).coalesce(1).write.mode("append").parquet(source)
+        streams.stream_validate_transactions(spark, source, sizes, root, str(tmp_path / "ckpt"), available_now=True).awaitTermination()
+        return [sorted((r.app_id, r.transaction_number, r.hour) for r in streams.published(spark, root, p).collect()) for p in ("clean", "quarantine")]
+
+    assert arrive((1, 1, 5), (1, 2, 5), (1, 2, 5), (2, 1, 11)) == [[(1, 1, 5), (1, 2, 5)], [(2, 1, 11)]]
+    first = VersionedTable(spark, root).latest().data["clean"]
+    assert arrive((3, 1, 5)) == [[(1, 1, 5), (1, 2, 5), (3, 1, 5)], [(2, 1, 11)]]
+    assert VersionedTable(spark, root).latest().data["clean"][:-1] == first  # what was stored stays as it is
+    assert arrive((1, 1, 5), (1, 2, 6), (2, 1, 11)) == [[(1, 1, 5), (3, 1, 5)], [(1, 2, 5), (1, 2, 6), (2, 1, 11)]]

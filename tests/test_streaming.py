@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendlens.operators import features, scores
 from spendlens.plans import incremental
-from spendlens.schema import CODED_CHANNELS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
+from spendlens.schema import CODED_CHANNELS, SEQUENCE_CHANNELS, TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 from spendlens.sources.versioned import VersionedTable
 from spendlens.streaming import jobs as streams
 
@@ -117,3 +117,20 @@ def test_batches_of_new_keys_are_appended_and_late_conflicts_withdrawn(spark, tm
     assert arrive((3, 1, 5)) == [[(1, 1, 5), (1, 2, 5), (3, 1, 5)], [(2, 1, 11)]]
     assert VersionedTable(spark, root).latest().data["clean"][:-1] == first  # what was stored stays as it is
     assert arrive((1, 1, 5), (1, 2, 6), (2, 1, 11)) == [[(1, 1, 5), (3, 1, 5)], [(1, 2, 5), (1, 2, 6), (2, 1, 11)]]
+
+
+def test_late_transactions_take_their_place_in_stored_sequences(spark, tmp_path):
+    source, root = str(tmp_path / "in"), str(tmp_path / "store")
+    edges = dict.fromkeys(("amnt", "days_before", "hour_diff"), [0.0])
+
+    def arrive(*rows):  # made-up rows: application, transaction number and hour
+        given = spark.createDataFrame(rows, "app_id long, transaction_number long, hour int")
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in TRANSACTION_SCHEMA if f.name not in given.columns]
+        given.select("*", *missing).select(*TRANSACTION_COLUMNS).coalesce(1).write.mode("append").parquet(source)
+        streams.stream_last_n_sequences(spark, source, edges, root, str(tmp_path / "ckpt"), n=3, available_now=True).awaitTermination()
+        hour = SEQUENCE_CHANNELS.index("hour")
+        return {r.app_id: (r.sequence_length, r.sequences[hour]) for r in streams.published(spark, root, "sequences").collect()}
+
+    assert arrive((1, 5, 5), (1, 2, 2), (2, 1, 1)) == {1: (2, [2, 5]), 2: (1, [1])}
+    assert arrive((1, 4, 4), (1, 1, 1), (3, 9, 9)) == {1: (3, [2, 4, 5]), 2: (1, [1]), 3: (1, [9])}
+    assert set(VersionedTable(spark, root).latest().data) == {"sequences", "files"}  # steps are stored once

@@ -7,8 +7,10 @@ import pytest
 
 from spendlens import jobs
 from spendlens.operators import features
+from spendlens.plans import feature_table
 from spendlens.plans.feature_table import FIXED_NAMES, feature_columns
 from spendlens.schema import SEQUENCE_CHANNELS
+from spendlens.sources import parts
 
 from .oracle import assert_same, duck, sql_text
 
@@ -139,3 +141,13 @@ def test_histograms_are_not_shuffled(spark):
     table = feature_columns(_made_up(spark), ["city_most_pop", "hour_nunique", "amnt_median", "mean_city_11"])
     plan = table._jdf.queryExecution().executedPlan().toString()
     assert "hashpartitioning(app_id" in plan and not re.search(r"hashpartitioning\(app_id#\w+, (feature|value)", plan)
+
+
+def test_part_files_of_a_folder_count_as_one_file(spark, small, tmp_path):
+    tx = spark.read.parquet(f"{small}/transactions.parquet")
+    folder, alone = str(tmp_path / "a.parquet"), str(tmp_path / "b")
+    tx.repartition(3).write.parquet(folder)
+    tx.coalesce(1).write.parquet(alone)
+    (file,) = parts.list_files(spark, alone, "part")
+    rows = feature_table.read_with_file_names(spark, [folder, file]).groupBy("source_file").count().collect()
+    assert {r.source_file.split("/")[-1]: r["count"] for r in rows} == {"a.parquet": tx.count(), file.split("/")[-1]: tx.count()}

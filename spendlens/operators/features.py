@@ -181,6 +181,22 @@ def category_histogram(transactions: DataFrame, features: Sequence[str] = MODE_F
     )
 
 
+def merge_category_histogram(histogram: DataFrame, transactions: DataFrame, features: Sequence[str] = MODE_FEATURES) -> DataFrame:
+    """``histogram`` with further transactions counted in; both are added up in one aggregate."""
+    amnt = missing_as_null("amnt")
+    long = transactions.select(KEY, amnt.alias("amnt"), *features).select(KEY, F.inline(unpivot_features([KEY], features, extra=["amnt"])))
+    single = long.filter(F.col("value").isNotNull()).select(
+        KEY,
+        "feature",
+        "value",
+        F.lit(1).cast("long").alias("rows"),
+        F.col("amnt").isNotNull().cast("long").alias("amnt_count"),
+        F.coalesce("amnt", F.lit(0.0)).alias("amnt_sum"),
+    )
+    sums = [F.sum(c).alias(c) for c in ("rows", "amnt_count", "amnt_sum")]
+    return histogram.unionByName(single).groupBy(KEY, "feature", "value").agg(*sums)
+
+
 def category_mode(transactions: DataFrame, features: Sequence[str] = MODE_FEATURES) -> DataFrame:
     """Most frequent value per application and feature (the smallest among ties) and
     its share of the non-NULL rows; both NULL when the feature is always NULL."""
@@ -267,21 +283,20 @@ def amount_counts(transactions: DataFrame) -> DataFrame:
     )
 
 
-def merge_amount_counts(*parts: DataFrame) -> DataFrame:
-    """Adds up amount-count states, e.g. the stored state and a new batch."""
-    union = parts[0]
-    for p in parts[1:]:
-        union = union.unionByName(p)
-    return union.groupBy(KEY, "amnt").agg(F.sum("cnt").alias("cnt"))
+def merge_amount_counts(counts: DataFrame, transactions: DataFrame) -> DataFrame:
+    """``amount_counts`` rows with further transactions counted in; both are added up in one aggregate."""
+    single = transactions.select(KEY, missing_as_null("amnt").alias("amnt"), F.lit(1).cast("long").alias("cnt"))
+    return counts.unionByName(single).groupBy(KEY, "amnt").agg(F.sum("cnt").alias("cnt"))
 
 
-def amount_profile_from_counts(counts: DataFrame) -> DataFrame:
+def amount_profile_from_counts(counts: DataFrame, together: bool = False) -> DataFrame:
     """The amount profile of ``amount_counts`` rows, exact without the raw rows.
 
     Sums are weighted by the count; the sample deviation uses the sums of
     squares around zero, which is accurate for these amount ranges, and is 0
     exactly when all values are equal.  Medians come from the range-split
-    positions over the counts.
+    positions over the counts or, with ``together``, from the sorted values of each
+    application (see :func:`numeric_profile`).
     """
     v = F.col("amnt")
     c = F.col("cnt")
@@ -296,9 +311,16 @@ def amount_profile_from_counts(counts: DataFrame) -> DataFrame:
         F.sum(F.when(v == 0, c).otherwise(0)).alias("zeros"),
         F.sum(c * rub).alias("r1"),
         F.sum(c * rub * rub).alias("r2"),
+        *([F.array_sort(F.collect_list(F.when(present, F.struct("amnt", "cnt")))).alias("sorted")] if together else []),
     )
-    med = group_medians(counts.filter(present), [KEY], "amnt", count_col="cnt")
-    out = stats.join(med.select(KEY, "median_lo", "median_hi"), KEY, "left")
+    if together:
+        values = F.flatten(F.transform("sorted", lambda x: F.array_repeat(x["amnt"], x["cnt"].cast("int"))))
+        out = stats.withColumn("values", values).withColumns(
+            {"median_lo": F.expr("get(values, cast((n - 1) div 2 as int))"), "median_hi": F.expr("get(values, cast(n div 2 as int))")}
+        )
+    else:
+        med = group_medians(counts.filter(present), [KEY], "amnt", count_col="cnt")
+        out = stats.join(med.select(KEY, "median_lo", "median_hi"), KEY, "left")
     n = F.col("n")
     nd = n.cast("double")
 

@@ -10,11 +10,13 @@ table as one clean run.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendlens.operators import features
+from spendlens.plans.feature_table import LONGEST_TOGETHER, by_length
 from spendlens.schema import MODEL_SCORE_SCHEMA, TRANSACTION_SCHEMA
 from spendlens.sources.parts import list_files
 from spendlens.sources.tables import read_files
@@ -29,22 +31,25 @@ def data_files(spark: SparkSession, folder: str) -> list[str]:
     return [p for p in list_files(spark, folder) if p.endswith(".parquet") and not p.rsplit("/", 1)[-1].startswith(("_", "."))]
 
 
-def amount_parts(store: VersionedTable, new_rows: DataFrame) -> dict[str, DataFrame | str]:
+def amount_parts(store: VersionedTable, new_rows: DataFrame, longest: int = LONGEST_TOGETHER) -> dict[str, DataFrame | str]:
     """The amount state and profile of ``store`` with new transaction rows merged in, to be committed.
 
     Only applications touched by the new rows are recomputed; the others keep
     their stored row.  The state is ``(app_id, amnt, cnt)``, from which every
     profile column, the exact median included, follows without the raw rows.
+    Applications with more than ``longest`` transactions are computed apart (see
+    :func:`~spendlens.plans.feature_table.by_length`), with the same result.
     """
-    new_counts = features.amount_counts(new_rows)
-    old_state = store.read("state")
-    merged = new_counts if old_state is None else features.merge_amount_counts(old_state, new_counts)
+    old_state, old_profile = store.read("state"), store.read("profile")
+    merged = features.amount_counts(new_rows) if old_state is None else features.merge_amount_counts(old_state, new_rows)
     state_path, state = store.stage("state", merged)
-    touched = new_counts.select(KEY).distinct()
-    recomputed = features.amount_profile_from_counts(state.join(touched, KEY, "left_semi"))
-    old_profile = store.read("profile")
-    profile = recomputed if old_profile is None else old_profile.join(touched, KEY, "left_anti").unionByName(recomputed)
-    return {"state": state_path, "profile": profile}
+    touched = new_rows.select(KEY).distinct()
+    recomputed = [
+        features.amount_profile_from_counts(rows if old_state is None else rows.join(touched, KEY, "left_semi"), together)
+        for rows, together in by_length(state, longest, F.sum("cnt"))
+    ]
+    kept = [] if old_profile is None else [old_profile.join(touched, KEY, "left_anti")]
+    return {"state": state_path, "profile": reduce(DataFrame.unionByName, kept + recomputed)}
 
 
 def update_amount_profile(spark: SparkSession, incoming: str, store_root: str) -> DataFrame:

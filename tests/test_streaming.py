@@ -134,3 +134,17 @@ def test_late_transactions_take_their_place_in_stored_sequences(spark, tmp_path)
     assert arrive((1, 5, 5), (1, 2, 2), (2, 1, 1)) == {1: (2, [2, 5]), 2: (1, [1])}
     assert arrive((1, 4, 4), (1, 1, 1), (3, 9, 9)) == {1: (3, [2, 4, 5]), 2: (1, [1]), 3: (1, [9])}
     assert set(VersionedTable(spark, root).latest().data) == {"sequences", "files"}  # steps are stored once
+
+
+def test_stored_profile_is_the_same_for_long_histories(spark, small, tmp_path):
+    tx = spark.read.parquet(f"{small}/transactions.parquet")
+    halves = [tx.filter(F.pmod("transaction_number", F.lit(2)) == i) for i in (0, 1)]
+    expected = {r.app_id: r for r in features.amount_profile(tx).collect()}
+    for longest in (0, 40, 10**6):
+        store = VersionedTable(spark, str(tmp_path / str(longest)))
+        for rows in halves:
+            store.commit(incremental.amount_parts(store, rows, longest))
+        got = store.read("profile").collect()
+        assert len(got) == len(expected)
+        for r in got:
+            assert [x for x in r] == pytest.approx([x for x in expected[r.app_id]], rel=1e-9, abs=1e-9, nan_ok=True)

@@ -4,6 +4,7 @@ import re
 
 import pandas
 import pytest
+from pyspark.sql import functions as F
 
 from spendlens import jobs
 from spendlens.operators import features
@@ -137,6 +138,23 @@ def test_long_histories_give_the_same_features(spark):
     pandas.testing.assert_frame_equal(*tables, rtol=1e-9)
 
 
+def test_codes_are_summarised_over_arrow_batches_and_for_keys_of_two_columns(spark):
+    rows = _made_up(spark).withColumn("app_id", F.struct((F.col("app_id") % 3).alias("a"), F.when(F.col("app_id") > 4, F.col("app_id")).alias("b")))
+    names = ["city_most_pop", "city_most_pop_share", "mcc_nunique", "mean_city_11", "count_hour_10"]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        tables = [{(r.app_id.a, r.app_id.b): r[1:] for r in feature_columns(rows, names, longest=n).collect()} for n in (10**6, 0)]
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    assert len(tables[0]) == 8 and tables[0].keys() == tables[1].keys()
+    assert all(tables[0][k] == pytest.approx(tables[1][k]) for k in tables[0])
+
+
+def test_no_row_is_made_per_application_and_code(spark):
+    plan = feature_columns(_made_up(spark), ["city_most_pop", "hour_nunique", "mean_city_11"])._jdf.queryExecution().executedPlan().toString()
+    assert "MapInArrow" in plan and "Generate" not in plan and "Aggregate" not in plan
+
+
 def test_histograms_are_not_shuffled(spark):
     table = feature_columns(_made_up(spark), ["city_most_pop", "hour_nunique", "amnt_median", "mean_city_11"])
     plan = table._jdf.queryExecution().executedPlan().toString()

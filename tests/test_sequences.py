@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
 from spendlens import jobs
 from spendlens.functions.columns import digitize, pad_right
 from spendlens.operators import sequences
+from spendlens.schema import SEQUENCE_CHANNELS
+from spendlens.session import shuffles_removed
 
 from .oracle import assert_same, duck, sql_text
 
@@ -125,3 +129,29 @@ def test_lengths_alone_equal_those_of_prepared_sequences(spark, odd):
         jobs._prepared(spark, odd).select("app_id", "bucket_len", "sequence_length").collect()
     )
     assert alone.columns == columns and "mcc" not in alone._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_move_once_for_sequences_and_long_histories_give_the_same(spark):
+    """The transactions are made up for the test: application k has about 2^k of them."""
+    codes = [f"cast(pmod(hash(id, {i}), 9) as {'double' if c == 'amnt' else 'int'}) as {c}" for i, c in enumerate(SEQUENCE_CHANNELS)]
+    rows = spark.range(1, 1000).selectExpr("cast(floor(log2(id)) as long) as app_id", "id as transaction_number", *codes)
+    edges = {"amnt": [1.0, 5.0], "days_before": [3.0], "hour_diff": [2.0, 4.0]}
+    found = [sequences.build_sequences(rows, edges, 50, longest) for longest in (10**6, 60)]
+    assert found[0]._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    together, spread = [{r.app_id: r for r in f.collect()} for f in found]
+    assert together == spread and max(r.sequence_length for r in spread.values()) == 50
+
+
+def test_shuffle_files_go_with_their_query(spark):
+    disk = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def files():
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "shuffle_" in name}
+
+    before = files()
+    with shuffles_removed(spark):
+        assert spark.range(1000).repartition(5, "id").groupBy("id").count().count() == 1000
+        until = time.monotonic() + 20
+        while files() - before and time.monotonic() < until:
+            time.sleep(0.1)
+        assert not files() - before
